@@ -28,9 +28,8 @@ def scan_match_file_folders(spark: SparkSession, root: str, leagues: Iterable[st
     leagues = list(leagues)
     paths = [f"{root.rstrip('/')}/{league}" for league in leagues]
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.csv")
-        .text(paths)
+        spark.read.option("pathGlobFilter", "*.csv")
+        .text(paths, wholetext=True)
         .select(
             F.col("value").alias("body"),
             F.col("_metadata.file_path").alias("_path"),
