@@ -21,14 +21,18 @@ from matchlens.streaming import jobs as S
 from matchlens.workspace import run_folder
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The stored table ``name`` read as a stream of its files."""
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, source: str | None = None, files_per_batch: int = 1
+) -> DataFrame:
+    """Table ``name`` read as a stream of parquet files.
+
+    ``source`` is a folder that receives new files as data arrives; without
+    it, the stored table file ``<tables_dir>/<name>.parquet`` is the stream.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if source is not None:
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _folders(spark: SparkSession, job: str, state: str | None) -> tuple[str, str]:
@@ -36,30 +40,38 @@ def _folders(spark: SparkSession, job: str, state: str | None) -> tuple[str, str
     return os.path.join(state, "output"), os.path.join(state, "checkpoint")
 
 
-def stream_match_stats_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def stream_match_stats_job(
+    spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
+) -> DataFrame:
     open_tables(spark, tables_dir)
     output, checkpoint = _folders(spark, "stream_match_stats", state)
-    S.run_match_stats(read_table_stream(spark, tables_dir, "match_events"), output, checkpoint)
+    S.run_match_stats(read_table_stream(spark, tables_dir, "match_events", source), output, checkpoint)
     return S.current_matches(spark, output)
 
 
-def stream_closing_odds_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def stream_closing_odds_job(
+    spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
+) -> DataFrame:
     t = open_tables(spark, tables_dir)
     output, checkpoint = _folders(spark, "stream_closing_odds", state)
     kickoffs = match_kickoffs(match_dataset(t.match_events))
-    S.run_closing_odds(read_table_stream(spark, tables_dir, "odds_quotes"), kickoffs, output, checkpoint)
+    S.run_closing_odds(read_table_stream(spark, tables_dir, "odds_quotes", source), kickoffs, output, checkpoint)
     return S.current_closing_odds(spark, output)
 
 
-def stream_feed_ingest_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def stream_feed_ingest_job(
+    spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
+) -> DataFrame:
     open_tables(spark, tables_dir)
     output, checkpoint = _folders(spark, "stream_feed_ingest", state)
-    S.run_feed_ingest(read_table_stream(spark, tables_dir, "feed_files"), output, checkpoint)
+    S.run_feed_ingest(read_table_stream(spark, tables_dir, "feed_files", source), output, checkpoint)
     return S.current_league_table(spark, output)
 
 
-def stream_rating_updates_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def stream_rating_updates_job(
+    spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
+) -> DataFrame:
     open_tables(spark, tables_dir)
     output, checkpoint = _folders(spark, "stream_rating_updates", state)
-    S.run_rating_updates(read_table_stream(spark, tables_dir, "match_events"), output, checkpoint)
+    S.run_rating_updates(read_table_stream(spark, tables_dir, "match_events", source), output, checkpoint)
     return S.current_ratings(spark, output)
