@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions import stat_counters
-from matchlens.operators.events import counted_events, keyed_events
+from matchlens.operators.events import counted_events, filter_in_play, keyed_events, with_event_time
 from matchlens.schema import MATCH_COLUMNS, MATCH_KEY
 
 
@@ -26,10 +26,20 @@ def match_dataset(events: DataFrame) -> DataFrame:
 
     Every league is handled in the same plan.  Repeated rows count each time
     and cancelled matches still count; names compare exactly.
+
+    The event time is parsed once, in the projection before the partial
+    aggregation.  A row whose time does not parse has a null season, so it
+    can only land in a group whose every row has a null time; those groups
+    are the ones with a null kick-off and are dropped after the aggregation.
+    Filtering on the parsed time before aggregating would make the optimizer
+    evaluate the parse twice per row (in the filter and in the projection).
     """
-    agg = keyed_events(events).groupBy(*MATCH_KEY).agg(
-        *stat_counters(F.col("incident")),
-        F.min("event_ts").alias("kickoff_ts"),
+    in_play = filter_in_play(events).where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    agg = (
+        with_event_time(in_play)
+        .groupBy(*MATCH_KEY)
+        .agg(*stat_counters(F.col("incident")), F.min("event_ts").alias("kickoff_ts"))
+        .where(F.col("kickoff_ts").isNotNull())
     )
     return agg.withColumn("result", match_result(F.col("home_goals"), F.col("away_goals"))).select(*MATCH_COLUMNS)
 
@@ -83,11 +93,18 @@ def halftime_fulltime(events: DataFrame) -> DataFrame:
     """
     incident = F.col("incident")
     first_half = F.col("minute").between(1, 45)
-    per_match = keyed_events(events).groupBy(*MATCH_KEY).agg(
-        F.count_if(incident == "GOAL1").alias("hg"),
-        F.count_if(incident == "GOAL2").alias("ag"),
-        F.count_if((incident == "GOAL1") & first_half).alias("hth"),
-        F.count_if((incident == "GOAL2") & first_half).alias("hta"),
+    in_play = filter_in_play(events).where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    per_match = (
+        with_event_time(in_play)
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.count_if(incident == "GOAL1").alias("hg"),
+            F.count_if(incident == "GOAL2").alias("ag"),
+            F.count_if((incident == "GOAL1") & first_half).alias("hth"),
+            F.count_if((incident == "GOAL2") & first_half).alias("hta"),
+            F.min("event_ts").alias("_kickoff"),
+        )
+        .where(F.col("_kickoff").isNotNull())
     )
     return per_match.groupBy(
         "league",

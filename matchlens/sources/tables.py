@@ -20,7 +20,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     type fails loudly instead of silently changing downstream plans.
     """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    A parquet row group cannot be split, so a small table written as one row
+    group is scanned by a single task and every per-row expression after it
+    runs on one core.  Such an input is dealt round-robin over the default
+    parallelism.  A large input already has at least as many splits as cores
+    and is returned unchanged, so this never adds a shuffle at scale; filters
+    and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
