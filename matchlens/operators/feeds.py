@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.operators.events import with_event_time
 from matchlens.schema import EVENT_COLUMNS, LEAGUE_TABLE_COLUMNS
 from matchlens.settings import DEFAULT_LEAGUES, STANDARD_HEADER
 from matchlens.sources.league_tables import MissingLeagueData
@@ -112,22 +113,35 @@ def feed_file_audit(feed_files: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def league_coverage(leagues: DataFrame, events: DataFrame, matches: DataFrame, feed_files: DataFrame) -> DataFrame:
+def league_coverage(leagues: DataFrame, events: DataFrame, feed_files: DataFrame) -> DataFrame:
     """One row per listed league: rows, matches, seasons, kick-off range and match files.
 
-    The per-league aggregates are tiny; the league list is the preserved side.
+    One pass over the events: every row is grouped under its match key, with
+    the season left null for rows that count in no match (before kick-off,
+    unparsable time, missing team), so the same groups give the row count and
+    the match rows.  The per-league results are tiny; the league list is the
+    preserved side of the joins.
     """
-    ev = events.groupBy("league").agg(F.count(F.lit(1)).alias("event_rows"))
-    mt = matches.groupBy("league").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_distinct("season").alias("seasons"),
-        F.min("kickoff_ts").alias("first_kickoff"),
-        F.max("kickoff_ts").alias("last_kickoff"),
+    counted = (
+        (F.col("minute") > 0)
+        & F.col("home_team").isNotNull()
+        & F.col("away_team").isNotNull()
+        & F.col("event_ts").isNotNull()
     )
-    ff = feed_files.groupBy("league").agg(F.count_if(is_match_file(F.col("file_name"))).alias("csv_files"))
-    out = leagues.select("league", "competition").join(ev, "league", "left").join(mt, "league", "left").join(
-        ff, "league", "left"
+    keyed = with_event_time(events).withColumn("season", F.when(counted, F.col("season")))
+    per_key = keyed.groupBy("league", "match_id", "home_team", "away_team", "season").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.when(counted, F.col("event_ts"))).alias("_kickoff")
+    )
+    is_match = F.col("season").isNotNull()
+    ev = per_key.groupBy("league").agg(
+        F.sum("_rows").alias("event_rows"),
+        F.count_if(is_match).alias("matches"),
+        F.count_distinct(F.when(is_match, F.col("season"))).alias("seasons"),
+        F.min("_kickoff").alias("first_kickoff"),
+        F.max("_kickoff").alias("last_kickoff"),
     )
+    ff = feed_files.groupBy("league").agg(F.count_if(is_match_file(F.col("file_name"))).alias("csv_files"))
+    out = leagues.select("league", "competition").join(ev, "league", "left").join(ff, "league", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "league",

@@ -52,7 +52,10 @@ def team_rating_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rating_histogram(R.elo_prematch_ratings(_matches(spark, tables_dir)))
+    """Histogram of stored pre-match ratings (stored first: the ranges, counts and bin grid all read them)."""
+    folder = new_run(spark, "rating_histogram")
+    rated = save(R.elo_prematch_ratings(_matches(spark, tables_dir)), os.path.join(folder, "rated"))
+    return R.rating_histogram(rated)
 
 
 def approx_rating_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
