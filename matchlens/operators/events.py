@@ -19,7 +19,7 @@ from matchlens.functions import (
     seconds_between,
 )
 from matchlens.schema import EVENT_COLUMNS
-from matchlens.settings import DEFAULT_ELO
+from matchlens.settings import DEFAULT_ELO, STATISTICS
 
 LATE_SECONDS = 3600
 
@@ -29,10 +29,33 @@ def filter_in_play(events: DataFrame) -> DataFrame:
     return events.where(F.col("minute") > 0)
 
 
+def parse_event_time(events: DataFrame) -> DataFrame:
+    """Add ``event_ts``: the event time text read as wall clock, null when invalid."""
+    return events.withColumn("event_ts", event_time_ntz(F.col("event_time")))
+
+
+def assign_season(df: DataFrame, ts: str = "event_ts", start_month: int = DEFAULT_ELO.season_start_month) -> DataFrame:
+    """Add ``season``: ``Y-(Y+1)`` for a time from the start month of year Y on, else ``(Y-1)-Y``."""
+    return df.withColumn("season", season_of(F.col(ts), start_month))
+
+
 def with_event_time(events: DataFrame, start_month: int = DEFAULT_ELO.season_start_month) -> DataFrame:
     """Add ``event_ts`` (wall clock, null when the text is invalid) and ``season``."""
-    ts = event_time_ntz(F.col("event_time"))
-    return events.withColumn("event_ts", ts).withColumn("season", season_of(F.col("event_ts"), start_month))
+    return assign_season(parse_event_time(events), "event_ts", start_month)
+
+
+def incident_flags(events: DataFrame) -> DataFrame:
+    """Add one 0/1 column per counter: 1 when the incident is exactly that counter's code.
+
+    A null or unknown incident gives zeros everywhere.
+    """
+    incident = F.col("incident")
+    flags = {
+        f"{side}_{name}": incident.eqNullSafe(F.lit(code + digit)).cast("int")
+        for name, code in STATISTICS
+        for side, digit in (("home", "1"), ("away", "2"))
+    }
+    return events.withColumns(flags)
 
 
 def counted_events(events: DataFrame, start_month: int = DEFAULT_ELO.season_start_month) -> DataFrame:

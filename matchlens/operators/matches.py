@@ -21,6 +21,18 @@ def match_result(home_goals: Column, away_goals: Column) -> Column:
     return F.when(home_goals > away_goals, F.lit("H")).when(home_goals < away_goals, F.lit("A")).otherwise(F.lit("D"))
 
 
+def match_stats(keyed: DataFrame) -> DataFrame:
+    """The 22 counters per match key over events that already carry ``season``.
+
+    Rows with a null key part are dropped, as grouping on them would form
+    rows for no real match.
+    """
+    present = F.lit(True)
+    for c in MATCH_KEY:
+        present = present & F.col(c).isNotNull()
+    return keyed.where(present).groupBy(*MATCH_KEY).agg(*stat_counters(F.col("incident")))
+
+
 def match_dataset(events: DataFrame) -> DataFrame:
     """One row per match key with 22 counters, the result and kick-off time.
 

@@ -14,10 +14,14 @@ from matchlens.schema import MATCH_KEY, PRICED_COLUMNS
 from matchlens.settings import DEFAULT_ELO, OUTCOMES, EloParams
 
 
+def outcome_probabilities(rated: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Add ``p_home``, ``p_draw`` and ``p_away`` from ``home_elo`` and ``away_elo``."""
+    return rated.withColumns(outcome_probability_columns(F.col("home_elo"), F.col("away_elo"), params))
+
+
 def price_matches(rated: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Add the three outcome probabilities and their fair odds (no margin)."""
-    probs = outcome_probability_columns(F.col("home_elo"), F.col("away_elo"), params)
-    out = rated.withColumns(probs)
+    out = outcome_probabilities(rated, params)
     out = out.withColumns(
         {
             "odds_home": fair_odds(F.col("p_home")),

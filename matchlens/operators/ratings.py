@@ -211,6 +211,39 @@ def attach_ratings(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     return matches.join(ratings.select(*MATCH_KEY, "home_elo", "away_elo"), MATCH_KEY, "left")
 
 
+def elo_expected(fixtures: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Add ``expected_home`` and ``expected_away`` scores to rows with ``home_elo`` and ``away_elo``."""
+    expected = expected_home_score(F.col("home_elo"), F.col("away_elo"), params)
+    return fixtures.withColumn("expected_home", expected).withColumn("expected_away", F.lit(1.0) - F.col("expected_home"))
+
+
+def league_mean(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Unweighted mean rating per league of a ``(league, team, rating)`` table."""
+    return ratings.groupBy("league").agg(F.avg("rating").alias("mean_rating"))
+
+
+def elo_season_regression(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Move every team of a ``(league, team, rating)`` table towards its league mean.
+
+    ``mean + keep * (rating - mean)``; the window holds one league's teams.
+    """
+    mu = F.avg("rating").over(Window.partitionBy("league"))
+    return ratings.withColumn("rating", mu + F.lit(params.keep) * (F.col("rating") - mu))
+
+
+def seed_new_teams(teams: DataFrame, ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Starting ratings for the ``(league, team)`` rows not yet in ``ratings``.
+
+    All newcomers of a league are seeded from the same league mean (1500 in
+    an empty league); the replay seeds them one at a time instead.
+    """
+    new = teams.select("league", "team").distinct().join(ratings.select("league", "team"), ["league", "team"], "left_anti")
+    mu = F.coalesce(F.col("mean_rating"), F.lit(params.initial))
+    seeded = new.join(league_mean(ratings), "league", "left")
+    seed = F.lit(params.initial) - F.lit(params.promoted_adjustment) * (mu - F.lit(params.initial))
+    return seeded.select("league", "team", seed.alias("rating"))
+
+
 def elo_update(rated: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Expected score, rating change and post-match ratings of each rated match row."""
     expected = expected_home_score(F.col("home_elo"), F.col("away_elo"), params)

@@ -6,15 +6,37 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlens.operators import events as E
 from matchlens.operators import matches as M
 from matchlens.operators import pricing as P
 from matchlens.operators.incremental import update_match_table
-from matchlens.operators.ratings import ORDER_MATCH_ID
+from matchlens.operators.ratings import ORDER_MATCH_ID, attach_ratings, elo_prematch_ratings
+from matchlens.schema import MATCH_KEY
 from matchlens.plans.common import build_match_table, build_priced_tables, new_run, open_tables, select_leagues
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.workspace import state_folder
 
 
+def match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 22 counters per match key, before result and kick-off are added."""
+    events = open_tables(spark, tables_dir).match_events
+    return M.match_stats(E.counted_events(events))
+
+
+def incident_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-play events with a valid time, each with its 22 counter flags and season."""
+    events = open_tables(spark, tables_dir).match_events
+    return E.incident_flags(E.counted_events(events)).drop("event_ts")
+
+
+def outcome_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home, draw and away probabilities of every rated match row, without odds."""
+    events = open_tables(spark, tables_dir).match_events
+    matches = M.match_dataset(events)
+    rated = attach_ratings(matches, elo_prematch_ratings(matches))
+    return P.outcome_probabilities(rated.select(*MATCH_KEY, "home_elo", "away_elo"))
+
+
 def match_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of every league to the stored match table (unparsable in-play rows set aside)."""
     t = open_tables(spark, tables_dir)

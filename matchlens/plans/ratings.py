@@ -25,6 +25,12 @@ def elo_ratings_by_kickoff_job(spark: SparkSession, tables_dir: str) -> DataFram
     return R.elo_prematch_ratings(_matches(spark, tables_dir), R.ORDER_KICKOFF)
 
 
+def elo_expected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected home and away scores of every rated match row."""
+    matches = _matches(spark, tables_dir)
+    return R.elo_expected(R.elo_prematch_ratings(matches))
+
+
 def elo_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches = _matches(spark, tables_dir)
     rated = R.attach_ratings(matches, R.elo_prematch_ratings(matches))

@@ -3,8 +3,10 @@
 from matchlens.sources.league_tables import (
     MissingLeagueData,
     export_league_csv,
-    read_league_table,
-    scan_match_file_folders,
+    merge_leagues,
+    scan_league_tables,
+    scan_match_files,
+    union_match_files,
     write_league_table,
 )
 from matchlens.sources.match_files import (
@@ -25,9 +27,11 @@ __all__ = [
     "is_match_file",
     "latest_deliveries",
     "parse_match_files",
-    "read_league_table",
+    "merge_leagues",
     "read_table",
-    "scan_match_file_folders",
+    "scan_league_tables",
+    "scan_match_files",
+    "union_match_files",
     "table_path",
     "write_league_table",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.schema import LEAGUE_TABLE_COLUMNS
-from matchlens.settings import FEED_COLUMNS
+from matchlens.settings import DEFAULT_LEAGUES, FEED_COLUMNS
 from matchlens.sources.match_files import parse_match_files
 
 
@@ -16,7 +16,7 @@ class MissingLeagueData(FileNotFoundError):
     """A requested league has no match file; nothing was written."""
 
 
-def scan_match_file_folders(spark: SparkSession, root: str, leagues: Iterable[str]) -> DataFrame:
+def scan_match_files(spark: SparkSession, root: str, leagues: Iterable[str]) -> DataFrame:
     """Read ``<root>/<league>/*.csv`` match files into one event table.
 
     One distributed scan over all leagues: every file becomes one row holding
@@ -65,9 +65,51 @@ def write_league_table(events: DataFrame, path: str, fmt: str = "parquet") -> st
     return path
 
 
-def read_league_table(spark: SparkSession, path: str, leagues: Iterable[str] | None = None) -> DataFrame:
-    """Read a combined league table; a league filter prunes partitions."""
-    df = spark.read.parquet(path)
+def union_match_files(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of event frames aligned by column name; a missing column becomes null."""
+    frames = list(frames)
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def merge_leagues(
+    spark: SparkSession, root: str, output: str, leagues: Iterable[str] = DEFAULT_LEAGUES, fmt: str = "parquet"
+) -> str:
+    """Merge ``<root>/<league>/*.csv`` match files into one table partitioned by league.
+
+    Every requested league is checked before anything is written, then one
+    job scans all folders and writes; only the requested leagues' partitions
+    of ``output`` are replaced.
+    """
+    events = scan_match_files(spark, root, leagues)
+    return write_league_table(events, output, fmt)
+
+
+def scan_league_tables(
+    spark: SparkSession, path: str, leagues: Iterable[str] | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Load combined league tables, optionally only some leagues.
+
+    ``fmt="parquet"`` reads a table partitioned by league (the filter prunes
+    partitions).  ``fmt="csv"`` reads ``<league>_combined.csv`` files with the
+    original header names; columns are matched by name and the league is
+    taken from the file name.
+    """
+    if fmt == "parquet":
+        df = spark.read.parquet(path)
+    elif fmt == "csv":
+        raw = spark.read.option("header", True).option("escape", '"').option("pathGlobFilter", "*_combined.csv").csv(path)
+        league = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_combined\.csv$", 1)
+        cols = [
+            (F.col(header).cast(dtype) if header in raw.columns else F.lit(None).cast(dtype)).alias(name)
+            for header, name, dtype in FEED_COLUMNS
+        ]
+        source = F.col("source_file") if "source_file" in raw.columns else F.lit(None).cast("string")
+        df = raw.select(league.alias("league"), source.alias("source_file"), *cols)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
     if leagues is not None:
         df = df.where(F.col("league").isin(list(leagues)))
     return df.select(*LEAGUE_TABLE_COLUMNS)

@@ -9,7 +9,7 @@ import pytest
 
 from matchlens.operators import feeds as FD
 from matchlens.schema import EVENT_COLUMNS, FEED_FILES, MATCH_EVENTS
-from matchlens.sources import MissingLeagueData, export_league_csv, parse_match_files, scan_match_file_folders
+from matchlens.sources import MissingLeagueData, export_league_csv, parse_match_files, scan_match_files
 from matchlens.plans.feeds import merge_league_files_job, refresh_league_tables_job
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
@@ -108,12 +108,12 @@ def test_folder_scan_reads_names_with_spaces_and_skips_notes(spark, scratch_dir)
     with open(os.path.join(root, "FRA", "readme.txt"), "w") as f:
         f.write("not a match file")
     os.makedirs(os.path.join(root, "SPA"))
-    df = scan_match_file_folders(spark, root, ["FRA"])
+    df = scan_match_files(spark, root, ["FRA"])
     names = {r["source_file"] for r in df.collect()}
     assert names == {"Ligue X_20200105_7_filtered.csv", "Ligue X_20200205_8_filtered.csv"}
     assert df.count() == 4
     with pytest.raises(MissingLeagueData):
-        scan_match_file_folders(spark, root, ["FRA", "SPA"])
+        scan_match_files(spark, root, ["FRA", "SPA"])
     out = os.path.join(scratch_dir, "export")
     export_league_csv(df, out, single_file=True)
     assert spark.read.option("header", True).csv(out).count() == 4
