@@ -93,7 +93,11 @@ def feed_file_audit(feed_files: DataFrame, events: DataFrame) -> DataFrame:
         F.sum(F.when(csv, data_line_count(F.col("body"))).otherwise(F.lit(0))).cast("bigint").alias("data_lines"),
     )
     names = feed_files.where(csv).groupBy("league", "file_name").agg(F.count(F.lit(1)).alias("_n"))
-    known = events.select("league", F.col("source_file").alias("file_name")).distinct().withColumn("_known", F.lit(True))
+    known = (
+        events.select("league", F.col("source_file").alias("file_name"))
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
     redelivered = (
         names.join(known, ["league", "file_name"], "left")
         .where((F.col("_n") > 1) | F.col("_known").isNotNull())

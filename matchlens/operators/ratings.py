@@ -214,7 +214,8 @@ def attach_ratings(matches: DataFrame, ratings: DataFrame) -> DataFrame:
 def elo_expected(fixtures: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Add ``expected_home`` and ``expected_away`` scores to rows with ``home_elo`` and ``away_elo``."""
     expected = expected_home_score(F.col("home_elo"), F.col("away_elo"), params)
-    return fixtures.withColumn("expected_home", expected).withColumn("expected_away", F.lit(1.0) - F.col("expected_home"))
+    with_home = fixtures.withColumn("expected_home", expected)
+    return with_home.withColumn("expected_away", F.lit(1.0) - F.col("expected_home"))
 
 
 def league_mean(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
@@ -237,7 +238,8 @@ def seed_new_teams(teams: DataFrame, ratings: DataFrame, params: EloParams = DEF
     All newcomers of a league are seeded from the same league mean (1500 in
     an empty league); the replay seeds them one at a time instead.
     """
-    new = teams.select("league", "team").distinct().join(ratings.select("league", "team"), ["league", "team"], "left_anti")
+    known = ratings.select("league", "team")
+    new = teams.select("league", "team").distinct().join(known, ["league", "team"], "left_anti")
     mu = F.coalesce(F.col("mean_rating"), F.lit(params.initial))
     seeded = new.join(league_mean(ratings), "league", "left")
     seed = F.lit(params.initial) - F.lit(params.promoted_adjustment) * (mu - F.lit(params.initial))

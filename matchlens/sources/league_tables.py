@@ -55,13 +55,15 @@ def write_league_table(events: DataFrame, path: str, fmt: str = "parquet") -> st
     Dynamic partition overwrite replaces only the leagues present in
     ``events``; other leagues already stored at ``path`` stay.
     """
-    (
-        events.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("league")
-        .format(fmt)
-        .save(path)
-    )
+    writer = events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league")
+    if fmt == "csv":
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+    writer.format(fmt).save(path)
     return path
 
 
@@ -93,20 +95,28 @@ def scan_league_tables(
     """Load combined league tables, optionally only some leagues.
 
     ``fmt="parquet"`` reads a table partitioned by league (the filter prunes
-    partitions).  ``fmt="csv"`` reads ``<league>_combined.csv`` files with the
-    original header names; columns are matched by name and the league is
-    taken from the file name.
+    partitions).  ``fmt="csv"`` reads CSV with a header row: either folders
+    partitioned by league (as :func:`export_league_csv` writes them) or
+    ``<league>_combined.csv`` files, whose league is taken from the file
+    name.  Columns are matched by name, original header names or ours.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').option("pathGlobFilter", "*_combined.csv").csv(path)
-        league = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_combined\.csv$", 1)
-        cols = [
-            (F.col(header).cast(dtype) if header in raw.columns else F.lit(None).cast(dtype)).alias(name)
-            for header, name, dtype in FEED_COLUMNS
-        ]
-        source = F.col("source_file") if "source_file" in raw.columns else F.lit(None).cast("string")
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_combined\.csv$", 1)
+        league = F.nullif(from_name, F.lit(""))
+        if "league" in raw.columns:
+            league = F.coalesce(F.col("league").cast("string"), league)
+
+        def column(header: str, name: str, dtype: str):
+            for c in (header, name):
+                if c in raw.columns:
+                    return F.col(c).cast(dtype)
+            return F.lit(None).cast(dtype)
+
+        source = column("source_file", "source_file", "string")
+        cols = [column(header, name, dtype).alias(name) for header, name, dtype in FEED_COLUMNS]
         df = raw.select(league.alias("league"), source.alias("source_file"), *cols)
     else:
         raise ValueError(f"unknown format {fmt!r}")
@@ -134,6 +144,9 @@ def export_league_csv(events: DataFrame, path: str, single_file: bool = False) -
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        # Values are exported exactly; the CSV writer trims white space by default.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("league")
         .csv(path)

@@ -9,7 +9,15 @@ import pytest
 
 from matchlens.operators import feeds as FD
 from matchlens.schema import EVENT_COLUMNS, FEED_FILES, MATCH_EVENTS
-from matchlens.sources import MissingLeagueData, export_league_csv, parse_match_files, scan_match_files
+from matchlens.sources import (
+    MissingLeagueData,
+    export_league_csv,
+    merge_leagues,
+    parse_match_files,
+    scan_league_tables,
+    scan_match_files,
+    union_match_files,
+)
 from matchlens.plans.feeds import merge_league_files_job, refresh_league_tables_job
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
@@ -144,3 +152,35 @@ def test_feed_file_audit_counts(spark):
         "header_only": 1,
         "data_lines": 6,
     }
+
+
+def test_league_table_round_trips(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "data")
+    for league, name, body in (("FRA", "Ligue X_20200105_7_filtered.csv", FILE_A), ("SPA", "Liga Y_20200205_8_filtered.csv", FILE_B)):
+        os.makedirs(os.path.join(root, league), exist_ok=True)
+        with open(os.path.join(root, league, name), "w") as f:
+            f.write(body)
+    table = os.path.join(scratch_dir, "table")
+    merge_leagues(spark, root, table, ["FRA", "SPA"])
+    stored = scan_league_tables(spark, table)
+    assert stored.count() == 4
+    assert scan_league_tables(spark, table, ["SPA"]).count() == 2
+    export = os.path.join(scratch_dir, "export")
+    export_league_csv(stored, export)
+    back = scan_league_tables(spark, export, fmt="csv")
+    assert back.drop("source_file").exceptAll(stored.drop("source_file")).count() == 0
+    assert back.count() == 4
+    combined = os.path.join(scratch_dir, "combined")
+    os.makedirs(combined)
+    with open(os.path.join(combined, "FRA_combined.csv"), "w") as f:
+        f.write(FILE_B)
+    from_file = scan_league_tables(spark, combined, fmt="csv").collect()
+    assert {r["league"] for r in from_file} == {"FRA"} and len(from_file) == 2
+    assert {r["incident"] for r in from_file} == {"CR2", "TI1\t"}
+
+
+def test_union_aligns_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "match_id bigint, incident string")
+    b = spark.createDataFrame([("y", 5)], "incident string, minute int")
+    rows = union_match_files([a, b]).orderBy("incident").collect()
+    assert [tuple(r) for r in rows] == [(1, "x", None), (None, "y", 5)]
