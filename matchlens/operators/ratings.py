@@ -187,6 +187,80 @@ def _replay_states(params: EloParams):
 _STATE_COLUMNS = ["kind", "league", "season", "team", "rating", "rating_next", "known_teams", "mean_rating"]
 
 
+RESUME_SCHEMA = (
+    "kind string, league string, season string, match_id bigint, home_team string, away_team string, "
+    "home_elo double, away_elo double, team string, rating double"
+)
+
+
+def _resume_fold(params: EloParams):
+    """Fold over snapshot rows (first) and match rows of each league.
+
+    Snapshot rows load the ratings every known team had at the start of the
+    first replayed season, after that season's regression; the replay then
+    continues exactly as if it had run from the league's first match.  At
+    every later season start the fold emits the new snapshot.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: _LeagueState | None = None
+        for b in batches:
+            out = []
+            cols = zip(b["league"], b["season"], b["_part"], b["match_id"], b["home_team"], b["away_team"],
+                       b["result"], b["team"], b["rating"])
+            for lg, ss, part, mid, home, away, res, team, rating in cols:
+                if state is None or lg != state.league:
+                    state = _LeagueState(lg, params)
+                if part == 0:
+                    state.ratings[team] = float(rating)
+                    state.season = ss
+                    continue
+                if ss != state.season:
+                    had_teams = bool(state.ratings)
+                    state.start_season(ss)
+                    if had_teams:
+                        for t, r in state.ratings.items():
+                            out.append(("snapshot", lg, ss, None, None, None, None, None, t, r))
+                rh, ra = state.play(home, away, res)
+                out.append(("match", lg, ss, int(mid), home, away, rh, ra, None, None))
+            if out:
+                yield pd.DataFrame(out, columns=_RESUME_COLUMNS)
+
+    return fold
+
+
+_RESUME_COLUMNS = [
+    "kind", "league", "season", "match_id", "home_team", "away_team", "home_elo", "away_elo", "team", "rating"
+]
+
+
+def resume_replay(matches: DataFrame, snapshots: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Replay leagues in match-id order starting from stored season-start ratings.
+
+    ``matches`` holds, per league, every match row from the first season to
+    replay on; ``snapshots`` (league, season, team, rating) holds the ratings
+    at the start of that season, after regression, and is empty for a league
+    replayed from its beginning.  Emits ``match`` rows with both pre-match
+    ratings and ``snapshot`` rows for every later season start, so the next
+    replay of the league can start there.
+    """
+    m = matches.select(
+        "league", "season", F.lit(1).alias("_part"), "match_id", "home_team", "away_team", "result",
+        F.lit(None).cast("string").alias("team"), F.lit(None).cast("double").alias("rating"),
+    )
+    s = snapshots.select(
+        "league", "season", F.lit(0).alias("_part"), F.lit(None).cast("bigint").alias("match_id"),
+        F.lit(None).cast("string").alias("home_team"), F.lit(None).cast("string").alias("away_team"),
+        F.lit(None).cast("string").alias("result"), "team", "rating",
+    )
+    ordered = (
+        m.unionByName(s)
+        .repartition("league")
+        .sortWithinPartitions("league", "season", "_part", "match_id", "home_team", "away_team", "team")
+    )
+    return ordered.mapInPandas(_resume_fold(params), RESUME_SCHEMA)
+
+
 def replay_ratings(matches: DataFrame, order: str = ORDER_MATCH_ID, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Replay every league; one row per match row with ``seq``, pre- and post-match ratings.
 

@@ -18,11 +18,12 @@ from matchlens.functions import stat_counters
 from matchlens.operators.events import keyed_events
 from matchlens.operators.matches import match_result
 from matchlens.operators.odds import BOOK_KEY, normalize_outcome
-from matchlens.operators.ratings import ORDER_MATCH_ID, replay_ratings
+from matchlens.operators.ratings import resume_replay
 from matchlens.schema import LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.sources.match_files import is_match_file, parse_match_files
 from matchlens.streaming.changelog import latest_per_key, read_changes, run_until_done, write_batch
+from matchlens.workspace import path_exists
 
 
 def _start(stream: DataFrame, checkpoint: str, sink, output_mode: str = "update", name: str | None = None):
@@ -129,32 +130,57 @@ def run_rating_updates(
 ) -> None:
     """Maintain pre-match ratings as events stream in.
 
-    Each batch updates the match rows it touches; every league with a
-    changed match is then replayed from its first match and its rated rows
-    are written as that batch's version of the league.  A late event thus
-    revises its match and every later rating of its league.
+    Each batch updates the match rows it touches.  For every league with a
+    changed match, the replay restarts at the latest stored season-start
+    snapshot not after the earliest changed season (or at the league's first
+    match), so a late event revises its match and every later rating of its
+    league without replaying the seasons before it.  The replay writes the
+    rated rows of every season it covered and the snapshots of the seasons
+    it started.
     """
     spark = events_stream.sparkSession
     match_changes = os.path.join(output, "match_changes")
-    rated_changes = os.path.join(output, "rated")
+    replays = os.path.join(output, "replays")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(_finish_matches(batch), match_changes, batch_id)
-        changed = [r["league"] for r in batch.select("league").distinct().collect()]
+        firsts = batch.groupBy("league").agg(F.min("season").alias("season")).collect()
+        earliest = {r["league"]: r["season"] for r in firsts}
         batch.unpersist()
-        if not changed:
+        if not earliest:
             return
-        matches = latest_per_key(read_changes(spark, match_changes), MATCH_KEY)
-        matches = matches.where(F.col("league").isin(changed))
-        rated = replay_ratings(matches, ORDER_MATCH_ID, params).select(*MATCH_KEY, "home_elo", "away_elo")
-        write_batch(rated, rated_changes, batch_id)
+        snapshots = _current(spark, replays, "snapshot")
+        stored = {}
+        if snapshots is not None:
+            for r in snapshots.select("league", "season").distinct().collect():
+                stored.setdefault(r["league"], []).append(r["season"])
+        starts = []
+        for league, changed in earliest.items():
+            usable = [s for s in stored.get(league, []) if s <= changed]
+            starts.append((league, max(usable) if usable else None))
+        start = F.broadcast(spark.createDataFrame(starts, "league string, start string"))
+        matches = latest_per_key(read_changes(spark, match_changes), MATCH_KEY).join(start, "league")
+        matches = matches.where(F.col("start").isNull() | (F.col("season") >= F.col("start")))
+        if snapshots is None:
+            seed = spark.createDataFrame([], "league string, season string, team string, rating double")
+        else:
+            seed = snapshots.join(start, "league").where(F.col("season") == F.col("start"))
+        write_batch(resume_replay(matches, seed, params), replays, batch_id)
 
     run_until_done(_start(match_stats_aggregation(events_stream), checkpoint, sink))
 
 
+def _current(spark: SparkSession, replays: str, kind: str) -> DataFrame | None:
+    """Rows of ``kind`` from the newest replay batch of each (league, season)."""
+    if not path_exists(spark, replays):
+        return None
+    rows = read_changes(spark, replays).where(F.col("kind") == kind)
+    newest = rows.groupBy("league", "season").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["league", "season", "batch_id"], "left_semi")
+
+
 def current_ratings(spark: SparkSession, output: str) -> DataFrame:
-    """The rated rows of each league's newest replay."""
-    rated = read_changes(spark, os.path.join(output, "rated"))
-    newest = rated.groupBy("league").agg(F.max("batch_id").alias("batch_id"))
-    return rated.join(newest, ["league", "batch_id"], "left_semi").select(*MATCH_KEY, "home_elo", "away_elo")
+    """The rated rows of each league and season from its newest replay."""
+    rows = _current(spark, os.path.join(output, "replays"), "match")
+    return rows.select(*MATCH_KEY, "home_elo", "away_elo")

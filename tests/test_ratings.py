@@ -216,3 +216,20 @@ def test_probability_summary_quartiles(spark):
     assert (r["count"], r["min"], r["max"], r["mean"]) == (4, 1.0, 4.0, 2.5)
     single = P.probability_summary(df.limit(1)).first()
     assert single["stddev"] is None or math.isnan(single["stddev"])
+
+
+def test_resumed_replay_equals_full_replay(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    m = match_dataset(t.match_events).cache()
+    full = R.resume_replay(m, spark.createDataFrame([], "league string, season string, team string, rating double"))
+    full = full.cache()
+    seasons = sorted({r["season"] for r in m.select("season").distinct().collect()})
+    start = seasons[len(seasons) // 2]
+    snaps = full.where((F.col("kind") == "snapshot") & (F.col("season") == start)).select("league", "season", "team", "rating")
+    resumed = R.resume_replay(m.where(F.col("season") >= start), snaps).where("kind = 'match'")
+    expected = {tuple(r[c] for c in MATCH_KEY): (r["home_elo"], r["away_elo"]) for r in R.elo_prematch_ratings(m).collect()}
+    got = resumed.collect()
+    assert got and all(r["season"] >= start for r in got)
+    for r in got:
+        assert (r["home_elo"], r["away_elo"]) == pytest.approx(expected[tuple(r[c] for c in MATCH_KEY)], abs=1e-6)
+    assert full.where("kind = 'match'").count() == m.count()
