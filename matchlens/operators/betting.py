@@ -217,3 +217,26 @@ def performance_consistency(priced: DataFrame, settled_safe: DataFrame) -> DataF
     )
     out = finish(season_rows).unionByName(finish(league_rows)).unionByName(finish(total))
     return out.withColumn("matches", F.col("matches").cast("bigint"))
+
+
+def closing_line_value(settled: DataFrame, best: DataFrame) -> DataFrame:
+    """Odds taken on each ledger bet against the best closing odds of its outcome.
+
+    ``clv = odds_taken / best_closing_odds - 1``: positive when the bet beat
+    the market's final price.  Bets whose outcome has no closing price keep
+    a null value.
+    """
+    closing = best.select("league", "match_id", "outcome", F.col("book_odds").alias("best_closing_odds"))
+    joined = settled.join(closing, ["league", "match_id", "outcome"], "left")
+    return joined.select(
+        "bet_id",
+        "account",
+        "league",
+        "match_id",
+        "bookmaker",
+        "outcome",
+        "settlement",
+        "odds_taken",
+        "best_closing_odds",
+        (F.col("odds_taken") / F.col("best_closing_odds") - F.lit(1.0)).alias("clv"),
+    )

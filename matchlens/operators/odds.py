@@ -203,3 +203,72 @@ def approx_quote_latency(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[1].alias("q90"),
         F.col("_q")[2].alias("q99"),
     )
+
+
+THRESHOLDS = (1.00, 1.05, 1.10, 1.15, 1.20, 1.25, 1.30)
+
+
+def value_threshold_curve(compared: DataFrame, thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
+    """Return of unit-stake value bets per league as the betting threshold varies.
+
+    Each compared outcome is tried against every threshold of the (short,
+    fixed) list in the same pass; a bet counts where model_p * book_odds
+    reaches the threshold.  Shows what the 1.10 rule costs or earns against
+    stricter and looser ones.
+    """
+    tried = compared.select(
+        "league",
+        (F.col("model_p") * F.col("book_odds")).alias("_value"),
+        (F.col("outcome") == F.col("result")).alias("_won"),
+        "book_odds",
+        F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"),
+    ).where(F.col("_value") >= F.col("threshold"))
+    profit = F.when(F.col("_won"), F.col("book_odds") - F.lit(1.0)).otherwise(F.lit(-1.0))
+    return tried.groupBy("league", "threshold").agg(
+        F.count(F.lit(1)).alias("bets"),
+        F.count_if("_won").alias("wins"),
+        F.avg(F.col("_won").cast("double")).alias("hit_rate"),
+        F.sum(profit).alias("profit"),
+        F.avg(profit).alias("roi"),
+    )
+
+
+def bookmaker_consensus(priced: DataFrame, closing: DataFrame) -> DataFrame:
+    """Spread of the bookmakers' margin-free probabilities per outcome, beside the model's.
+
+    One row per priced match row and outcome with at least one bookmaker
+    pricing all three outcomes: how many books, their mean, spread and range
+    of implied probability, the model probability and the gap between them.
+    """
+    implied = market_probabilities(closing)
+    per_outcome = implied.select(
+        "league",
+        "match_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("H").alias("outcome"), F.col("p_home").alias("p")),
+                F.struct(F.lit("D").alias("outcome"), F.col("p_draw").alias("p")),
+                F.struct(F.lit("A").alias("outcome"), F.col("p_away").alias("p")),
+            )
+        ),
+    )
+    market = per_outcome.groupBy("league", "match_id", "outcome").agg(
+        F.count(F.lit(1)).alias("bookmakers"),
+        F.avg("p").alias("market_p"),
+        F.stddev_samp("p").alias("market_p_std"),
+        F.min("p").alias("market_p_min"),
+        F.max("p").alias("market_p_max"),
+    )
+    rows = priced.select(*MATCH_KEY, "p_home", "p_draw", "p_away").join(market, ["league", "match_id"])
+    model_p = probability_of(F.col("outcome"))
+    return rows.select(
+        *MATCH_KEY,
+        "outcome",
+        "bookmakers",
+        "market_p",
+        "market_p_std",
+        "market_p_min",
+        "market_p_max",
+        model_p.alias("model_p"),
+        (model_p - F.col("market_p")).alias("gap"),
+    )

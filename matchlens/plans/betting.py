@@ -107,3 +107,25 @@ def account_bankroll_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roi_by_bookmaker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.roi_by_bookmaker(_settled_ledger(spark, tables_dir, "roi_by_bookmaker"))
+
+
+def value_threshold_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return and hit rate of value bets per league over a range of thresholds."""
+    _, compared, _ = _compared(spark, tables_dir, "value_threshold_curve")
+    return O.value_threshold_curve(compared)
+
+
+def bookmaker_consensus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookmakers' implied probabilities per outcome against the rating model."""
+    t = open_tables(spark, tables_dir)
+    matches, _, priced = build_priced_tables(spark, t.match_events, new_run(spark, "bookmaker_consensus"))
+    return O.bookmaker_consensus(priced, O.closing_odds(t.odds_quotes, matches))
+
+
+def closing_line_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds taken on every ledger bet against the best closing odds of its outcome."""
+    t = open_tables(spark, tables_dir)
+    matches = match_dataset(t.match_events)
+    settled = B.settle_ledger_bets(t.bet_ledger, matches)
+    best = O.best_odds(O.closing_odds(t.odds_quotes, matches))
+    return B.closing_line_value(settled, best)

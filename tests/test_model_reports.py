@@ -146,3 +146,32 @@ def test_performance_consistency(inputs):
             assert row.spread == pytest.approx(season_acc.std(ddof=1))
         assert row.worst == sorted(season_acc.items(), key=lambda kv: (kv[1], kv[0]))[0][0]
     assert len(out) == p.groupby(["league", "season"]).ngroups + p.league.nunique() + 1
+
+
+def test_threshold_curve_consensus_and_closing_line(spark, inputs):
+    priced, closing, compared = inputs
+    c = compared.toPandas()
+    curve = O.value_threshold_curve(compared).toPandas()
+    for t in O.THRESHOLDS:
+        sel = c[c.model_p * c.book_odds >= t]
+        for league, g in sel.groupby("league"):
+            row = curve[(curve.league == league) & np.isclose(curve.threshold, t)].iloc[0]
+            profit = np.where(g.outcome == g.result, g.book_odds - 1, -1.0)
+            assert row.bets == len(g) and row.profit == pytest.approx(profit.sum())
+    implied = O.market_probabilities(closing).toPandas()
+    long = pd.concat([implied.assign(outcome=o, p=implied[col]) for o, col in (("H", "p_home"), ("D", "p_draw"), ("A", "p_away"))])
+    stats = long.groupby(["league", "match_id", "outcome"]).p.agg(["count", "mean", "std"]).reset_index()
+    cons = O.bookmaker_consensus(priced, closing).toPandas()
+    merged = cons.merge(stats, on=["league", "match_id", "outcome"])
+    assert len(merged) == len(cons)
+    assert (merged.bookmakers == merged["count"]).all() and np.allclose(merged.market_p, merged["mean"])
+    t = Tables(spark, data_dir("sf0.01"))
+    m = match_dataset(t.match_events)
+    settled = B.settle_ledger_bets(t.bet_ledger, m)
+    best = O.best_odds(closing).toPandas()
+    clv = B.closing_line_value(settled, O.best_odds(closing)).toPandas()
+    assert len(clv) == t.bet_ledger.count()
+    joined = clv.merge(best, on=["league", "match_id", "outcome"], how="left", suffixes=("", "_b"))
+    have = joined.book_odds.notna()
+    assert np.allclose(joined.clv[have], joined.odds_taken[have] / joined.book_odds[have] - 1)
+    assert joined.clv[~have].isna().all()
