@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.operators import betting as B
 from matchlens.operators import odds as O
 from matchlens.operators.matches import match_dataset
-from matchlens.plans.common import build_priced_tables, new_run, open_tables, save
+from matchlens.plans.common import new_run, open_tables, save, stored_priced
 from matchlens.settings import SAFE_BET_THRESHOLD
 
 
@@ -56,7 +56,7 @@ def _compared(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame
     """Priced matches (stored) and the detailed model-versus-book comparison."""
     t = open_tables(spark, tables_dir)
     folder = new_run(spark, job)
-    matches, _, priced = build_priced_tables(spark, t.match_events, folder)
+    matches, priced = stored_priced(spark, t.match_events, folder)
     closing = O.closing_odds(t.odds_quotes, matches)
     return priced, O.compare_odds_detail(priced, closing), folder
 
@@ -118,7 +118,7 @@ def value_threshold_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def bookmaker_consensus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookmakers' implied probabilities per outcome against the rating model."""
     t = open_tables(spark, tables_dir)
-    matches, _, priced = build_priced_tables(spark, t.match_events, new_run(spark, "bookmaker_consensus"))
+    matches, priced = stored_priced(spark, t.match_events, new_run(spark, "bookmaker_consensus"))
     return O.bookmaker_consensus(priced, O.closing_odds(t.odds_quotes, matches))
 
 

@@ -68,5 +68,20 @@ def build_priced_tables(
     return matches, rated, priced
 
 
+def stored_priced(
+    spark: SparkSession, events: DataFrame, folder: str, params: EloParams = DEFAULT_ELO
+) -> tuple[DataFrame, DataFrame]:
+    """Store the match table and the priced table for jobs that build on them.
+
+    The rating fold runs once, inside the priced write; everything read
+    afterwards comes from storage, so later stages neither repeat the fold
+    nor carry its lineage.
+    """
+    matches = save(match_dataset(events), os.path.join(folder, "matches"))
+    rated = attach_ratings(matches, elo_prematch_ratings(matches, ORDER_MATCH_ID, params))
+    priced = save(price_matches(rated, params), os.path.join(folder, "priced"))
+    return matches, priced
+
+
 def new_run(spark: SparkSession, job: str) -> str:
     return run_folder(spark, job)

@@ -12,7 +12,14 @@ from matchlens.operators import pricing as P
 from matchlens.operators.incremental import update_match_table
 from matchlens.operators.ratings import ORDER_MATCH_ID, attach_ratings, elo_prematch_ratings
 from matchlens.schema import MATCH_KEY
-from matchlens.plans.common import build_match_table, build_priced_tables, new_run, open_tables, select_leagues
+from matchlens.plans.common import (
+    build_match_table,
+    build_priced_tables,
+    new_run,
+    open_tables,
+    select_leagues,
+    stored_priced,
+)
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.workspace import state_folder
 
@@ -59,7 +66,7 @@ def priced_matches_job(
 
 def _priced(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return build_priced_tables(spark, t.match_events, new_run(spark, job))[2]
+    return stored_priced(spark, t.match_events, new_run(spark, job))[1]
 
 
 def distinct_seasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
