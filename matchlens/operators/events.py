@@ -6,7 +6,9 @@ table is scanned once per operator and shuffled at most once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import unicodedata
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,8 +174,6 @@ def top_incidents(events: DataFrame, k: int = 20) -> DataFrame:
     partial-combined aggregation, then a ranking over each league's distinct
     codes only.
     """
-    from pyspark.sql import Window
-
     counts = (
         events.where(F.col("incident").isNotNull())
         .groupBy("league", "incident")
@@ -191,8 +191,6 @@ def team_name_variants(events: DataFrame) -> DataFrame:
     pairs go through the small Python helper that applies NFC normalization,
     which Spark has no built-in for.
     """
-    from pyspark.sql import Window
-
     names = events.select(
         "league", F.explode(F.array("home_team", "away_team")).alias("raw_name")
     ).where(F.col("raw_name").isNotNull())
@@ -206,6 +204,4 @@ def team_name_variants(events: DataFrame) -> DataFrame:
 @F.pandas_udf(T.StringType())
 def canonical_name(names):
     """NFC form, trimmed of outer white space, lower-cased."""
-    import unicodedata
-
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())

@@ -43,11 +43,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(workspace_root(spark), job, uuid.uuid4().hex)
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """The stable folder of a job whose state persists across runs."""
-    return os.path.join(workspace_root(spark), job)
-
-
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """The persistent state folder of ``job`` fed from ``source`` (a table folder).
 
