@@ -87,17 +87,14 @@ def rejection_reason() -> Column:
     )
 
 
-def validate_events(events: DataFrame) -> DataFrame:
-    """Quarantined event rows with the first failing check as ``reason``."""
-    tagged = events.select(*EVENT_COLUMNS, rejection_reason().alias("reason"))
-    return tagged.where(F.col("reason").isNotNull())
+def tag_events(events: DataFrame) -> DataFrame:
+    """Every event row with ``reason``: its first failing check, null when it passes all."""
+    return events.select(*EVENT_COLUMNS, rejection_reason().alias("reason"))
 
 
-def split_valid_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason) from one tagging pass."""
-    tagged = events.select(*EVENT_COLUMNS, rejection_reason().alias("reason"))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    return clean, tagged.where(F.col("reason").isNotNull())
+def validate_events(events: DataFrame) -> DataFrame:
+    """Quarantined event rows with the first failing check as ``reason``."""
+    return tag_events(events).where(F.col("reason").isNotNull())
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:

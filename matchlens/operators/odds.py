@@ -47,10 +47,15 @@ def _checked(quotes: DataFrame, kickoffs: DataFrame) -> DataFrame:
     return q.withColumn("reason", reason)
 
 
+def tag_quotes(quotes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every distinct quote with ``reason``: its first failing check, null when usable."""
+    checked = _checked(quotes.dropDuplicates(["quote_id"]), match_kickoffs(matches))
+    return checked.select(*QUOTE_COLUMNS, "reason")
+
+
 def validate_odds(quotes: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct quotes that fail a check, with the first failing one as ``reason``."""
-    checked = _checked(quotes.dropDuplicates(["quote_id"]), match_kickoffs(matches))
-    return checked.where(F.col("reason").isNotNull()).select(*QUOTE_COLUMNS, "reason")
+    return tag_quotes(quotes, matches).where(F.col("reason").isNotNull())
 
 
 def valid_quotes(quotes: DataFrame, matches: DataFrame) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.operators import betting as B
 from matchlens.operators import odds as O
 from matchlens.operators.matches import match_dataset
-from matchlens.plans.common import new_run, open_tables, save, stored_priced
+from matchlens.plans.common import new_run, open_tables, save, save_split, stored_priced
 from matchlens.settings import SAFE_BET_THRESHOLD
 
 
 def validate_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the quarantined quotes and the clean quote table; return the quarantine."""
+    """Write the clean and the quarantined quotes in one pass; return the quarantine."""
     t = open_tables(spark, tables_dir)
     folder = new_run(spark, "validate_odds")
     matches = save(match_dataset(t.match_events), os.path.join(folder, "matches"))
-    save(O.valid_quotes(t.odds_quotes.dropDuplicates(["quote_id"]), matches), os.path.join(folder, "clean_quotes"))
-    return save(O.validate_odds(t.odds_quotes, matches), os.path.join(folder, "quarantined_quotes"))
+    _, quarantined = save_split(O.tag_quotes(t.odds_quotes, matches), os.path.join(folder, "quotes"))
+    return quarantined
 
 
 def _closing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from matchlens.operators.ratings import ORDER_MATCH_ID, attach_ratings, elo_prem
 from matchlens.session import ship_package
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.sources.tables import Tables
-from matchlens.workspace import run_folder
+from matchlens.workspace import path_exists, run_folder
 
 log = logging.getLogger("matchlens")
 
@@ -43,6 +43,28 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
     return out
 
 
+def save_split(tagged: DataFrame, folder: str, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """Write rows into a clean and a quarantined table in one pass; return both read back.
+
+    Rows with a null ``reason`` are clean.  One write partitioned by status
+    replaces two filtered writes, which would each scan the input again.
+    """
+    status = F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(folder)
+    spark = tagged.sparkSession
+    clean = spark.read.parquet(os.path.join(folder, "status=clean")) if _has(spark, folder, "clean") else None
+    bad = spark.read.parquet(os.path.join(folder, "status=quarantined")) if _has(spark, folder, "quarantined") else None
+    columns = tagged.columns
+    empty = spark.createDataFrame([], tagged.schema)
+    clean = (clean if clean is not None else empty).select(*columns).drop(reason)
+    bad = (bad if bad is not None else empty).select(*columns)
+    return clean, bad
+
+
+def _has(spark: SparkSession, folder: str, status: str) -> bool:
+    return path_exists(spark, os.path.join(folder, f"status={status}"))
+
+
 def select_leagues(events: DataFrame, leagues: list[str] | None) -> DataFrame:
     return events if leagues is None else events.where(F.col("league").isin(list(leagues)))
 
