@@ -233,3 +233,63 @@ def test_resumed_replay_equals_full_replay(spark):
     for r in got:
         assert (r["home_elo"], r["away_elo"]) == pytest.approx(expected[tuple(r[c] for c in MATCH_KEY)], abs=1e-6)
     assert full.where("kind = 'match'").count() == m.count()
+
+
+def test_season_tables_match_brute_force(spark):
+    t = Tables(spark, data_dir("odd"))
+    m = match_dataset(t.match_events).cache()
+    pdf = m.select("league", "season", "match_id", "home_team", "away_team", "result").toPandas()
+    starts, ends, timeline, seeds = {}, {}, {}, {}
+    for league, g in pdf.groupby("league"):
+        ratings, season, seq, seen_before = {}, None, 0, set()
+        seasons = sorted(g.season.unique())
+        for r in g.sort_values(["season", "match_id", "home_team", "away_team"]).itertuples():
+            if r.season != season:
+                if season is not None:
+                    mu = sum(ratings.values()) / len(ratings)
+                    for team, v in ratings.items():
+                        ends[(league, season, team)] = (v, mu + 0.8 * (v - mu))
+                    seen_before = set(ratings)
+                    for team in ratings:
+                        ratings[team] = mu + 0.8 * (ratings[team] - mu)
+                season = r.season
+                mean = sum(ratings.values()) / len(ratings) if ratings else 1500.0
+                starts[(league, season)] = (len(ratings), mean)
+                if season != seasons[0]:
+                    in_season = set(g[g.season == season].home_team) | set(g[g.season == season].away_team)
+                    for team in in_season - seen_before:
+                        seeds[(league, season, team)] = (mean, 1500 - 0.85 * (mean - 1500))
+            for team in (r.home_team, r.away_team):
+                if team not in ratings:
+                    mu = sum(ratings.values()) / len(ratings) if ratings else 1500.0
+                    ratings[team] = 1500.0 - 0.85 * (mu - 1500.0)
+            rh, ra = ratings[r.home_team], ratings[r.away_team]
+            d = 30 * ({"H": 1.0, "A": 0.0}.get(r.result, 0.5) - 1 / (1 + 10 ** ((ra - rh - 80) / 400)))
+            ratings[r.home_team] = rh + d
+            ratings[r.away_team] = ra - d
+            seq += 1
+            timeline[(league, seq, "home")] = (r.home_team, rh, ratings[r.home_team])
+            timeline[(league, seq, "away")] = (r.away_team, ra, ratings[r.away_team])
+        for team, v in ratings.items():
+            ends[(league, season, team)] = (v, None)
+
+    got_starts = {(r["league"], r["season"]): (r["known_teams"], r["mean_rating"]) for r in R.league_mean_rating(m).collect()}
+    assert got_starts.keys() == starts.keys()
+    for k, (n, mean) in starts.items():
+        assert got_starts[k][0] == n and got_starts[k][1] == pytest.approx(mean, abs=1e-6)
+    got_ends = {(r["league"], r["season"], r["team"]): r for r in R.season_end_ratings(m).collect()}
+    assert got_ends.keys() == ends.keys()
+    for k, (end, nxt) in ends.items():
+        assert got_ends[k]["rating_end"] == pytest.approx(end, abs=1e-6)
+        assert (got_ends[k]["rating_next_start"] is None) == (nxt is None)
+        if nxt is not None:
+            assert got_ends[k]["rating_next_start"] == pytest.approx(nxt, abs=1e-6)
+    got_seeds = {(r["league"], r["season"], r["team"]): (r["mean_rating"], r["seed"]) for r in R.elo_seed_teams(m).collect()}
+    assert got_seeds.keys() == seeds.keys()
+    for k, v in seeds.items():
+        assert got_seeds[k] == pytest.approx(v, abs=1e-6)
+    got_tl = {(r["league"], r["seq"], r["venue"]): (r["team"], r["rating_before"], r["rating_after"]) for r in R.team_rating_timeline(m).collect()}
+    assert got_tl.keys() == timeline.keys()
+    for k, (team, before, after) in timeline.items():
+        assert got_tl[k][0] == team
+        assert got_tl[k][1:] == pytest.approx((before, after), abs=1e-6)
