@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.operators.running import running_sums
 from matchlens.settings import STAT_NAMES
 
 TEAM_KEY = ["league", "match_id", "season", "venue", "team", "opponent"]
@@ -99,19 +100,50 @@ def home_away_split(team_rows: DataFrame) -> DataFrame:
     )
 
 
-def _previous(n: int) -> Window:
-    return Window.partitionBy("league", "team").orderBy(*team_order("season", "opponent")).rowsBetween(-n, -1)
+def team_sequence(team_rows: DataFrame) -> DataFrame:
+    """Add ``_seq``: each row's 1-based position in its team's history within the league.
+
+    A team's history grows with the data, so it is never put into one
+    window: rows are counted per (team, month of kick-off) and the month
+    totals turned into offsets (see :func:`running_sums`).
+    """
+    order = team_order("season", "opponent")
+    month = F.date_trunc("month", F.col("kickoff_ts"))
+    return running_sums(team_rows, ["league", "team"], order, month, {"_seq": F.lit(1).cast("bigint")})
+
+
+def previous_rows(sequenced: DataFrame, n: int, values: dict[str, Column]) -> DataFrame:
+    """Aggregates over each row's previous ``n`` rows of the same team.
+
+    Every row is offered to the ``n`` rows after it by an equi-join key
+    ``(league, team, _seq + k)``, ``k = 1..n``: a bounded fan-out instead of
+    a window over the team's whole history.  ``values`` are aggregate
+    expressions over the offered rows; the result is keyed by
+    ``(league, team, _seq)`` of the receiving row and holds ``_n``, the
+    number of previous rows found.
+    """
+    offered = sequenced.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k")).withColumn(
+        "_seq", F.col("_seq") + F.col("_k")
+    )
+    return offered.groupBy("league", "team", "_seq").agg(
+        F.count(F.lit(1)).alias("_n"), *[v.alias(k) for k, v in values.items()]
+    )
 
 
 def team_form(team_rows: DataFrame, n: int = 5) -> DataFrame:
     """Points and goal difference over each team's previous ``n`` matches (never the current one)."""
-    w = _previous(n)
-    gd = F.col("goals_for") - F.col("goals_against")
-    return team_rows.select(
+    sequenced = team_sequence(team_rows)
+    prev = previous_rows(
+        sequenced,
+        n,
+        {"_points": F.sum("points"), "_gd": F.sum(F.col("goals_for") - F.col("goals_against"))},
+    )
+    out = sequenced.join(prev, ["league", "team", "_seq"], "left")
+    return out.select(
         *TEAM_KEY,
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
-        F.coalesce(F.sum("points").over(w), F.lit(0)).cast("bigint").alias("form_points"),
-        F.coalesce(F.sum(gd).over(w), F.lit(0)).cast("bigint").alias("form_goal_difference"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("form_matches"),
+        F.coalesce(F.col("_points"), F.lit(0)).cast("bigint").alias("form_points"),
+        F.coalesce(F.col("_gd"), F.lit(0)).cast("bigint").alias("form_goal_difference"),
     )
 
 
@@ -119,18 +151,17 @@ def team_streaks(team_rows: DataFrame) -> DataFrame:
     """Longest winning and unbeaten runs per team and season.
 
     Gaps and islands: a running count of rows that break a run labels each
-    run; runs are then measured with plain aggregations.
+    run (counted per month and offset, never in one window per team); runs
+    are then measured with plain aggregations.
     """
     part = ["league", "season", "team"]
-    upto = Window.partitionBy(*part).orderBy(*team_order("opponent")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     o = F.col("outcome")
-    labelled = team_rows.select(
-        *part,
-        o,
-        F.sum((o != "W").cast("int")).over(upto).alias("_win_run"),
-        F.sum((o == "L").cast("int")).over(upto).alias("_unbeaten_run"),
+    labelled = running_sums(
+        team_rows,
+        part,
+        team_order("opponent"),
+        F.date_trunc("month", F.col("kickoff_ts")),
+        {"_win_run": (o != "W").cast("int"), "_unbeaten_run": (o == "L").cast("int")},
     )
     wins = (
         labelled.where(o == "W")
@@ -157,11 +188,18 @@ def team_streaks(team_rows: DataFrame) -> DataFrame:
 
 
 def rest_days(team_rows: DataFrame) -> DataFrame:
-    """Days since the team's previous match row (null on its first)."""
-    w = Window.partitionBy("league", "team").orderBy(*team_order("season", "opponent"))
-    prev = F.lag("kickoff_ts").over(w)
-    days = F.timestamp_diff("MICROSECOND", prev, F.col("kickoff_ts")) / F.lit(86_400_000_000.0)
-    return team_rows.select(*TEAM_KEY, "kickoff_ts", days.alias("rest_days"))
+    """Days since the team's previous match row (null on its first).
+
+    The previous row is found by joining on the team's sequence number minus
+    one, not by a window over the team's history.
+    """
+    sequenced = team_sequence(team_rows)
+    prev = sequenced.select(
+        "league", "team", (F.col("_seq") + 1).alias("_seq"), F.col("kickoff_ts").alias("_prev")
+    )
+    out = sequenced.join(prev, ["league", "team", "_seq"], "left")
+    days = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("kickoff_ts")) / F.lit(86_400_000_000.0)
+    return out.select(*TEAM_KEY, "kickoff_ts", days.alias("rest_days"))
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
