@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions import stat_counters
 from matchlens.operators.events import counted_events, filter_in_play, keyed_events, with_event_time
+from matchlens.operators.running import running_sums
 from matchlens.schema import MATCH_COLUMNS, MATCH_KEY
 
 
@@ -63,23 +64,19 @@ def distinct_seasons(matches: DataFrame) -> DataFrame:
     return per.select("league", "season", F.row_number().over(w).cast("int").alias("season_index"), "matches")
 
 
-def replay_position(matches: DataFrame, order: list[str] | None = None) -> DataFrame:
+def replay_position(matches: DataFrame, order: list[str] | None = None, id_bucket: int = 1000) -> DataFrame:
     """Add ``row_number``: the 1-based position within the league in replay order.
 
-    A league-wide numbering is a prefix sum.  Rows are counted per
-    (league, season) first, the small table of season sizes is turned into
-    offsets, and rows are numbered within their season only, so no window
-    ever holds a whole league.
+    A league-wide numbering is a prefix sum.  Rows are counted per bucket of
+    (season, match_id // id_bucket), which follows the replay order, the
+    bucket counts are turned into offsets, and rows are numbered within their
+    bucket only, so no window ever holds a whole league or season.
     """
     order = order or ["match_id", "home_team", "away_team"]
-    sizes = matches.groupBy("league", "season").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("league").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("league", "season", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("league", "season").orderBy(*order)
-    numbered = matches.join(offsets, ["league", "season"]).withColumn(
-        "row_number", (F.col("_offset") + F.row_number().over(within)).cast("bigint")
-    )
-    return numbered.drop("_offset")
+    bucket = F.struct(F.col("season"), F.floor(F.col("match_id") / F.lit(id_bucket)).alias("b"))
+    ordered = [F.col("season"), *[F.col(c) for c in order]]
+    numbered = running_sums(matches, ["league"], ordered, bucket, {"row_number": F.lit(1).cast("bigint")})
+    return numbered
 
 
 def order_matches(matches: DataFrame) -> DataFrame:
