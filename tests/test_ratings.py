@@ -293,3 +293,29 @@ def test_season_tables_match_brute_force(spark):
     for k, (team, before, after) in timeline.items():
         assert got_tl[k][0] == team
         assert got_tl[k][1:] == pytest.approx((before, after), abs=1e-6)
+
+
+def test_fold_independent_of_batch_size_and_other_leagues(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    m = match_dataset(t.match_events).cache()
+    base = {tuple(r[c] for c in MATCH_KEY): (r["home_elo"], r["away_elo"]) for r in R.elo_prematch_ratings(m).collect()}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        small = {tuple(r[c] for c in MATCH_KEY): (r["home_elo"], r["away_elo"]) for r in R.elo_prematch_ratings(m).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert small == base
+    league = sorted(base)[0][0]
+    alone = R.elo_prematch_ratings(m.where(F.col("league") == league)).collect()
+    assert len(alone) == sum(1 for k in base if k[0] == league)
+    for r in alone:
+        assert (r["home_elo"], r["away_elo"]) == base[tuple(r[c] for c in MATCH_KEY)]
+
+
+def test_league_mean_stays_at_initial_rating_without_self_play(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    m = match_dataset(t.match_events).where(F.col("home_team") != F.col("away_team"))
+    for r in R.elo_final_ratings(m).groupBy("league").agg(F.avg("rating").alias("mean")).collect():
+        assert r["mean"] == pytest.approx(1500.0, abs=1e-6)
