@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm import kernels
 from matchlens.llm.components import connected_components
-from matchlens.llm.tables import stored
+from matchlens.llm.tables import broadcast_if_small, stored
 from matchlens.session import ship_package
 
 #: Shingles that one task compares at a time; a larger family is dealt out in parts.
@@ -96,7 +96,7 @@ def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarit
     ship_package(spark)
     families = connected_components(links, job)
     members = stored(
-        texts.join(families, F.col("id") == F.col("node")).select(F.col("component").alias("family"), "id", "text"), job
+        texts.join(broadcast_if_small(families), F.col("id") == F.col("node")).select(F.col("component").alias("family"), "id", "text"), job
     )
     # A shingle starts at a character at most, so the length bounds the size of the set.
     sizes = members.groupBy("family").agg(F.sum(F.length("text")).alias("chars"))

@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.sources.tables import table_path
 from matchlens.workspace import run_folder
 
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Rows of a narrow table that every executor may hold for a join: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one corpus table with the schema stored in its files."""
@@ -40,3 +44,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     with _setting(spark, SHUFFLE_CLEANUP_CONF, "true"):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored, narrow table for a broadcast join if its row count allows it.
+
+    Beyond ``BROADCAST_ROWS`` the table comes back as it is and the join shuffles.
+    """
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
