@@ -141,8 +141,12 @@ def shared_runs(words: np.ndarray, items: list[dict], span_words: int) -> tuple[
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that share no run of ten words with the benchmark; rows without an id stay."""
-    hit = benchmark_overlap(documents.where("doc_id is not null"), benchmark).where("size(hits) > 0")
+    """Documents that share no run of ten words with the benchmark; rows without an id stay.
+
+    Items of fewer words are too common as phrases to drop a document for.
+    """
+    overlap = benchmark_overlap(documents.where("doc_id is not null"), benchmark)
+    hit = overlap.where(F.exists("hits", lambda run: run["end"] - run["start"] >= 10))
     hit = hit.select(F.col("doc_id").alias("hit_id")).distinct()
     return documents.join(hit, documents["doc_id"] == F.col("hit_id"), "left_anti")
 
