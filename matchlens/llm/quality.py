@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.tables import read_corpus_table, stored
+from matchlens.llm.tables import broadcast_if_small, read_corpus_table, stored
 
 JOB = "quality"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -182,9 +182,9 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_low_quality(documents: DataFrame) -> DataFrame:
-    """The documents that :func:`score_quality` keeps, with their own columns."""
-    rows = measured(documents)
-    return judged(rows, fit_votes(rows)).where("kept").select("row.*")
+    """The documents that :func:`score_quality` keeps; rows without an id stay."""
+    rejected = stored(score_quality(documents).where("not kept").select(F.col("doc_id").alias("rejected_id")), JOB)
+    return documents.join(broadcast_if_small(rejected), documents["doc_id"] == F.col("rejected_id"), "left_anti")
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
