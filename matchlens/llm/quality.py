@@ -18,6 +18,8 @@ GOOD, BAD, ABSTAIN = "good", "bad", "abstain"
 #: Beginning of the estimation: share of good documents, and how often a rule casts each vote on good and on bad ones.
 START_GOOD = 0.8
 START_CHANCES = {GOOD: (0.60, 0.20), BAD: (0.02, 0.30), ABSTAIN: (0.38, 0.50)}
+#: Documents of each class that the beginning counts for, so that a small table doesn't overturn it.
+START_WEIGHT = 50.0
 
 #: Measures of one text, by name.
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -149,11 +151,13 @@ def fit_votes(rows: DataFrame, rounds: int = 100) -> VoteModel:
         n_good = sum(g * n for g, (_, n) in zip(good, patterns, strict=True))
         chances = {}
         for name in names:
-            tally = {vote: [1.0, 1.0] for vote in START_CHANCES}
+            tally = {vote: [START_WEIGHT * c for c in chance] for vote, chance in START_CHANCES.items()}
             for g, (p, n) in zip(good, patterns, strict=True):
                 tally[p[name]][0] += n * g
                 tally[p[name]][1] += n * (1 - g)
-            chances[name] = {v: (a / (n_good + 3), b / (total - n_good + 3)) for v, (a, b) in tally.items()}
+            chances[name] = {
+                v: (a / (n_good + START_WEIGHT), b / (total - n_good + START_WEIGHT)) for v, (a, b) in tally.items()
+            }
         prior, weights = log_odds((n_good + 1) / (total + 2), chances)
     return VoteModel(prior, weights)
 
