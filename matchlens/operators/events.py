@@ -137,7 +137,9 @@ def event_quality_report(events: DataFrame) -> DataFrame:
 def feed_arrival_monitor(events: DataFrame) -> DataFrame:
     """Hourly arrivals per league with late and invalid-time rows."""
     valid_utc = event_time_utc(F.col("event_time"))
-    hour = F.date_trunc("hour", F.col("received_at"))
+    seconds = F.unix_seconds("received_at")
+    # Whole hours since the epoch are UTC hours, whatever the session's time zone.
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
     return events.groupBy("league", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("match_id").alias("matches"),

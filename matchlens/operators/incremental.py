@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from matchlens.operators.matches import match_dataset
 from matchlens.schema import MATCH_COLUMNS
+from matchlens.workspace import path_exists
 
 _COMMIT_SCHEMA = "version bigint, high_water timestamp"
 
 
 def _last_commit(spark: SparkSession, state: str):
     commits = os.path.join(state, "commits", "*")
-    try:
-        df = spark.read.schema(_COMMIT_SCHEMA).json(commits)
-    except Exception:
+    if not path_exists(spark, os.path.dirname(commits)):
         return None
-    row = df.orderBy(F.col("version").desc()).limit(1).collect()
+    row = spark.read.schema(_COMMIT_SCHEMA).json(commits).orderBy(F.col("version").desc()).limit(1).collect()
     return row[0] if row else None
 
 

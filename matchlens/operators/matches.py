@@ -133,7 +133,7 @@ def goal_timing(events: DataFrame) -> DataFrame:
     return goals.groupBy("league", side.alias("side"), band.alias("band")).agg(F.count(F.lit(1)).alias("goals"))
 
 
-def approx_distinct_matches(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_matches(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Distinct matches per league and season by HyperLogLog++, with exact event counts."""
     return counted_events(events).groupBy("league", "season").agg(
         F.count(F.lit(1)).alias("events"),

@@ -103,7 +103,8 @@ def scan_league_tables(
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        # Every file's header is checked, so a different column order fails instead of swapping values.
+        raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
         from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_combined\.csv$", 1)
         league = F.nullif(from_name, F.lit(""))
         if "league" in raw.columns:

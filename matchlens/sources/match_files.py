@@ -3,9 +3,9 @@
 A match file is comma-separated text with one header row and double-quoted
 strings.  Files do not agree on column order and some lack columns, so every
 data line is matched to its own file's header by name.  The whole parse runs
-in the JVM: the body is split into lines, each line goes through ``from_csv``
-into a wide array of text fields, and each output column picks the field at
-the position its header name holds in that file.
+in the JVM: the body is split into lines, each line into an array of its
+fields, however many, and each output column picks the field at the position
+its header name holds in that file.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from matchlens.settings import FEED_COLUMNS
 
-# Widest header accepted; extra columns beyond the known names are ignored.
-_MAX_FIELDS = 32
-_FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma and the field after it: quoted, with inner quotes doubled, or bare.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def is_match_file(file_name: Column) -> Column:
@@ -44,6 +42,14 @@ def _header_names(body: Column) -> Column:
     return F.transform(F.split(header, ","), lambda h: F.regexp_replace(h, '"', ""))
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line without their outer quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(
+        fields, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+
+
 def _checked_integer(text: Column, column: str, dtype: str) -> Column:
     """Cast to an integer type, failing the job on a non-integer value."""
     cast = text.try_cast(dtype)
@@ -76,12 +82,11 @@ def parse_match_files(files: DataFrame, keep: list[str] | None = None, line_numb
         "source_file",
         "_names",
         (F.col("_pos") + 1).alias("line_number"),
-        F.from_csv(F.col("_line"), _FIELD_SCHEMA, _CSV_OPTIONS).alias("_f"),
+        _fields(F.col("_line")).alias("_fields"),
     )
-    fields = F.array(*[F.col(f"_f.f{i}") for i in range(_MAX_FIELDS)])
     out = [F.col(c) for c in keep] + [F.col("source_file")]
     for header, name, dtype in FEED_COLUMNS:
-        raw = F.get(fields, F.array_position(F.col("_names"), header) - 1)
+        raw = F.get("_fields", F.array_position(F.col("_names"), header) - 1)
         raw = F.when(raw != "", raw)
         value = raw if dtype == "string" else _checked_integer(raw, header, dtype)
         out.append(value.alias(name))

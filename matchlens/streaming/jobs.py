@@ -150,7 +150,7 @@ def run_rating_updates(
         batch.unpersist()
         if not earliest:
             return
-        snapshots = _current(spark, replays, "snapshot")
+        snapshots = _current(spark, replays, "snapshot", before=batch_id)
         stored = {}
         if snapshots is not None:
             for r in snapshots.select("league", "season").distinct().collect():
@@ -171,11 +171,17 @@ def run_rating_updates(
     run_until_done(_start(match_stats_aggregation(events_stream), checkpoint, sink))
 
 
-def _current(spark: SparkSession, replays: str, kind: str) -> DataFrame | None:
-    """Rows of ``kind`` from the newest replay batch of each (league, season)."""
+def _current(spark: SparkSession, replays: str, kind: str, before: int | None = None) -> DataFrame | None:
+    """Rows of ``kind`` from the newest replay batch of each (league, season).
+
+    A batch that runs again after a stop passes its own id as ``before``, so it
+    never reads the rows that it is about to replace.
+    """
     if not path_exists(spark, replays):
         return None
     rows = read_changes(spark, replays).where(F.col("kind") == kind)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     newest = rows.groupBy("league", "season").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, ["league", "season", "batch_id"], "left_semi")
 

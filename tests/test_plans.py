@@ -6,7 +6,7 @@ from matchlens.operators import matches as M
 from matchlens.operators import pricing as P
 from matchlens.operators import ratings as R
 from matchlens.schema import MATCH_EVENTS
-from matchlens.sources.tables import spread_small_input
+from matchlens.sources.tables import read_table
 
 from conftest import data_dir
 
@@ -15,13 +15,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _events(spark, splits: int):
-    path = f"{data_dir('sf0.01')}/match_events.parquet"
-    raw = spark.read.schema(MATCH_EVENTS).parquet(path)
-    # Many splits, as a large table would have: no spreading applies.
-    return raw.repartition(splits) if splits > 1 else raw
-
-
 def test_match_table_shuffles_once_with_pushdown(spark):
     events = spark.read.schema(MATCH_EVENTS).parquet(f"{data_dir('sf0.01')}/match_events.parquet")
     plan = _plan(M.match_dataset(events))
@@ -40,10 +33,6 @@ def test_only_the_rating_fold_runs_python(spark):
     assert "EvalPython" not in plan
 
 
-def test_spreading_leaves_split_inputs_alone(spark):
-    many = _events(spark, spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(many) is many
-    single = spark.range(10).coalesce(1)
-    spread = spread_small_input(single)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread.collect()) == list(range(10))
+def test_reading_a_table_never_shuffles(spark):
+    plan = _plan(read_table(spark, data_dir("sf0.01"), "match_events"))
+    assert "Exchange" not in plan

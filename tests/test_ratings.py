@@ -166,11 +166,21 @@ def test_season_end_ratings_rank_and_regression(spark):
     assert ("2018-2019", "A") in ends
 
 
-def test_regression_moves_ratings_towards_mean():
-    # 1600 and 1500 become 1590 and 1510.
-    mu = 1550
-    assert mu + 0.8 * (1600 - mu) == pytest.approx(1590)
-    assert mu + 0.8 * (1500 - mu) == pytest.approx(1510)
+def test_regression_moves_ratings_towards_mean(spark):
+    ratings = spark.createDataFrame([("L", "A", 1600.0), ("L", "B", 1500.0)], "league string, team string, rating double")
+    moved = {r["team"]: r["rating"] for r in R.elo_season_regression(ratings).collect()}
+    assert moved == {"A": pytest.approx(1590), "B": pytest.approx(1510)}
+
+
+def test_update_moves_points_from_loser_to_winner(spark):
+    row = (1, "ENG", "2019-2020", "A", "B", "H", 1500.0, 1500.0)
+    schema = "match_id long, league string, season string, home_team string, away_team string, result string, home_elo double, away_elo double"
+    rated = spark.createDataFrame([row], schema)
+    expected = R.elo_expected(rated).first()
+    assert expected.expected_home + expected.expected_away == pytest.approx(1)
+    updated = R.elo_update(rated).first()
+    assert updated.delta > 0
+    assert updated.home_elo_after - 1500 == pytest.approx(1500 - updated.away_elo_after) == pytest.approx(updated.delta)
 
 
 @pytest.mark.parametrize(
