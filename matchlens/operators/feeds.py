@@ -20,6 +20,12 @@ from matchlens.sources.match_files import (
 )
 
 
+def leagues_delivered(feed_files: DataFrame) -> list[str]:
+    """The leagues that have a match file."""
+    files = feed_files.where(is_match_file(F.col("file_name")) & F.col("league").isNotNull())
+    return [r["league"] for r in files.select("league").distinct().collect()]
+
+
 def check_leagues_delivered(feed_files: DataFrame, leagues: Iterable[str]) -> None:
     """Fail before anything is written when a requested league has no match file.
 
@@ -27,13 +33,7 @@ def check_leagues_delivered(feed_files: DataFrame, leagues: Iterable[str]) -> No
     most as large as the league list.
     """
     leagues = list(leagues)
-    present = {
-        r["league"]
-        for r in feed_files.where(is_match_file(F.col("file_name")) & F.col("league").isin(leagues))
-        .select("league")
-        .distinct()
-        .collect()
-    }
+    present = leagues_delivered(feed_files.where(F.col("league").isin(leagues)))
     missing = [lg for lg in leagues if lg not in present]
     if missing:
         raise MissingLeagueData(f"no .csv match files for leagues: {', '.join(missing)}")

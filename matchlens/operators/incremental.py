@@ -60,11 +60,3 @@ def update_match_table(spark: SparkSession, events: DataFrame, state: str) -> Da
     record = spark.createDataFrame([(version, high_water)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("overwrite").json(os.path.join(state, "commits", f"{version:09d}"))
     return spark.read.parquet(path).select(*MATCH_COLUMNS)
-
-
-def stored_match_table(spark: SparkSession, state: str) -> DataFrame | None:
-    """The last committed match table, or None before the first run."""
-    commit = _last_commit(spark, state)
-    if commit is None:
-        return None
-    return spark.read.parquet(_version_path(state, commit["version"])).select(*MATCH_COLUMNS)

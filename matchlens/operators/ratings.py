@@ -6,8 +6,8 @@ every known team towards the league mean.  No window function can express
 it, so it runs as a fold:
 
 * the match table is narrowed to the six columns the fold reads,
-* shuffled so that each league lands in one partition (leagues replay in
-  parallel, each one in order),
+* shuffled so that each league has a partition of its own (leagues replay
+  in parallel, each one in order),
 * sorted within partitions by league and replay order,
 * streamed through ``mapInPandas`` Arrow batch by Arrow batch.
 
@@ -55,8 +55,19 @@ def _sorted_for_replay(matches: DataFrame, order: str) -> DataFrame:
     cols = ["league", "season", "match_id", "home_team", "away_team", "result"]
     if order == ORDER_KICKOFF:
         cols.append("kickoff_ts")
-    narrow = matches.select(*cols)
-    return narrow.repartition("league").sortWithinPartitions(*_replay_order(order))
+    return league_partitions(matches.select(*cols), matches).sortWithinPartitions(*_replay_order(order))
+
+
+def league_partitions(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Deal ``rows`` out so that every league of ``matches`` has a partition of its own.
+
+    Reads the leagues first, so ``matches`` should be a stored table.
+    """
+    leagues = [r["league"] for r in matches.select("league").distinct().collect()]
+    if len(leagues) < 2:
+        return rows.repartition(1)
+    number = F.array_position(F.array(*[F.lit(league) for league in leagues]), F.col("league")) - 1
+    return rows.repartitionById(len(leagues), F.coalesce(number, F.lit(0)).cast("int"))
 
 
 class _LeagueState:
@@ -253,10 +264,8 @@ def resume_replay(matches: DataFrame, snapshots: DataFrame, params: EloParams =
         F.lit(None).cast("string").alias("home_team"), F.lit(None).cast("string").alias("away_team"),
         F.lit(None).cast("string").alias("result"), "team", "rating",
     )
-    ordered = (
-        m.unionByName(s)
-        .repartition("league")
-        .sortWithinPartitions("league", "season", "_part", "match_id", "home_team", "away_team", "team")
+    ordered = league_partitions(m.unionByName(s), matches).sortWithinPartitions(
+        "league", "season", "_part", "match_id", "home_team", "away_team", "team"
     )
     return ordered.mapInPandas(_resume_fold(params), RESUME_SCHEMA)
 
@@ -292,11 +301,6 @@ def elo_expected(fixtures: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFr
     return with_home.withColumn("expected_away", F.lit(1.0) - F.col("expected_home"))
 
 
-def league_mean(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
-    """Unweighted mean rating per league of a ``(league, team, rating)`` table."""
-    return ratings.groupBy("league").agg(F.avg("rating").alias("mean_rating"))
-
-
 def elo_season_regression(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Move every team of a ``(league, team, rating)`` table towards its league mean.
 
@@ -306,20 +310,6 @@ def elo_season_regression(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -
     return ratings.withColumn("rating", mu + F.lit(params.keep) * (F.col("rating") - mu))
 
 
-def seed_new_teams(teams: DataFrame, ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
-    """Starting ratings for the ``(league, team)`` rows not yet in ``ratings``.
-
-    All newcomers of a league are seeded from the same league mean (1500 in
-    an empty league); the replay seeds them one at a time instead.
-    """
-    known = ratings.select("league", "team")
-    new = teams.select("league", "team").distinct().join(known, ["league", "team"], "left_anti")
-    mu = F.coalesce(F.col("mean_rating"), F.lit(params.initial))
-    seeded = new.join(league_mean(ratings), "league", "left")
-    seed = F.lit(params.initial) - F.lit(params.promoted_adjustment) * (mu - F.lit(params.initial))
-    return seeded.select("league", "team", seed.alias("rating"))
-
-
 def elo_update(rated: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Expected score, rating change and post-match ratings of each rated match row."""
     expected = expected_home_score(F.col("home_elo"), F.col("away_elo"), params)

@@ -39,9 +39,8 @@ def incident_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcome_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home, draw and away probabilities of every rated match row, without odds."""
     events = open_tables(spark, tables_dir).match_events
-    matches = M.match_dataset(events)
-    rated = attach_ratings(matches, elo_prematch_ratings(matches))
-    return P.outcome_probabilities(rated.select(*MATCH_KEY, "home_elo", "away_elo"))
+    matches = save(M.match_dataset(events), os.path.join(new_run(spark, "outcome_probabilities"), "matches"))
+    return P.outcome_probabilities(elo_prematch_ratings(matches))
 
 
 def match_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from matchlens.plans.common import new_run, open_tables, save
 
 
 def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_dataset(open_tables(spark, tables_dir).match_events)
+    """The match table, stored first: the replay and what is joined to it read it more than once."""
+    matches = match_dataset(open_tables(spark, tables_dir).match_events)
+    return save(matches, os.path.join(new_run(spark, "rating_matches"), "matches"))
 
 
 def elo_prematch_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators.matches import match_dataset
 from matchlens.operators.odds import match_kickoffs
-from matchlens.plans.common import open_tables
+from matchlens.plans.common import new_run, open_tables, save
 from matchlens.schema import TABLE_SCHEMAS
+from matchlens.sources.tables import table_path
 from matchlens.streaming import jobs as S
-from matchlens.workspace import run_folder
+from matchlens.workspace import is_folder, state_folder
 
 
 def read_table_stream(
@@ -27,16 +28,20 @@ def read_table_stream(
     """Table ``name`` read as a stream of parquet files.
 
     ``source`` is a folder that receives new files as data arrives; without
-    it, the stored table file ``<tables_dir>/<name>.parquet`` is the stream.
+    it, the stored table ``<tables_dir>/<name>.parquet`` is the stream, be it
+    a folder of part files or one file.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if source is None and is_folder(spark, table_path(tables_dir, name)):
+        source = table_path(tables_dir, name)
     if source is not None:
         return reader.parquet(source)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def _folders(spark: SparkSession, job: str, state: str | None) -> tuple[str, str]:
-    state = state or run_folder(spark, job)
+def _folders(spark: SparkSession, job: str, state: str | None, source: str) -> tuple[str, str]:
+    """Output and checkpoint of ``job``; without ``state``, in the persistent folder for its source."""
+    state = state or state_folder(spark, job, source)
     return os.path.join(state, "output"), os.path.join(state, "checkpoint")
 
 
@@ -44,7 +49,7 @@ def stream_match_stats_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:
     open_tables(spark, tables_dir)
-    output, checkpoint = _folders(spark, "stream_match_stats", state)
+    output, checkpoint = _folders(spark, "stream_match_stats", state, source or tables_dir)
     S.run_match_stats(read_table_stream(spark, tables_dir, "match_events", source), output, checkpoint)
     return S.current_matches(spark, output)
 
@@ -53,8 +58,9 @@ def stream_closing_odds_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    output, checkpoint = _folders(spark, "stream_closing_odds", state)
-    kickoffs = match_kickoffs(match_dataset(t.match_events))
+    output, checkpoint = _folders(spark, "stream_closing_odds", state, source or tables_dir)
+    # Stored once, as every batch joins them.
+    kickoffs = save(match_kickoffs(match_dataset(t.match_events)), os.path.join(new_run(spark, "kickoffs"), "matches"))
     S.run_closing_odds(read_table_stream(spark, tables_dir, "odds_quotes", source), kickoffs, output, checkpoint)
     return S.current_closing_odds(spark, output)
 
@@ -63,7 +69,7 @@ def stream_feed_ingest_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:
     open_tables(spark, tables_dir)
-    output, checkpoint = _folders(spark, "stream_feed_ingest", state)
+    output, checkpoint = _folders(spark, "stream_feed_ingest", state, source or tables_dir)
     S.run_feed_ingest(read_table_stream(spark, tables_dir, "feed_files", source), output, checkpoint)
     return S.current_league_table(spark, output)
 
@@ -72,6 +78,6 @@ def stream_rating_updates_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:
     open_tables(spark, tables_dir)
-    output, checkpoint = _folders(spark, "stream_rating_updates", state)
+    output, checkpoint = _folders(spark, "stream_rating_updates", state, source or tables_dir)
     S.run_rating_updates(read_table_stream(spark, tables_dir, "match_events", source), output, checkpoint)
     return S.current_ratings(spark, output)

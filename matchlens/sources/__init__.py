@@ -3,7 +3,9 @@
 from matchlens.sources.league_tables import (
     MissingLeagueData,
     export_league_csv,
+    league_table_exists,
     merge_leagues,
+    read_league_table,
     scan_league_tables,
     scan_match_files,
     union_match_files,
@@ -26,8 +28,10 @@ __all__ = [
     "header_line",
     "is_match_file",
     "latest_deliveries",
+    "league_table_exists",
     "parse_match_files",
     "merge_leagues",
+    "read_league_table",
     "read_table",
     "scan_league_tables",
     "scan_match_files",

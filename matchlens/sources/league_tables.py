@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchlens.schema import LEAGUE_TABLE_COLUMNS
 from matchlens.settings import DEFAULT_LEAGUES, FEED_COLUMNS
 from matchlens.sources.match_files import parse_match_files
+from matchlens.workspace import path_exists
+
+_COMMIT_SCHEMA = "version bigint, columns string, runs array<struct<league: string, run: string>>"
 
 
 class MissingLeagueData(FileNotFoundError):
@@ -49,24 +56,54 @@ def scan_match_files(spark: SparkSession, root: str, leagues: Iterable[str]) ->
     return parse_match_files(files, keep=["league"]).select(*LEAGUE_TABLE_COLUMNS)
 
 
-def write_league_table(events: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write a combined event table partitioned by league.
+def _last_commit(spark: SparkSession, path: str) -> Row | None:
+    commits = os.path.join(path, "commits")
+    if not path_exists(spark, commits):
+        return None
+    return spark.read.schema(_COMMIT_SCHEMA).json(commits).orderBy(F.col("version").desc()).limit(1).first()
+
+
+def league_table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the league table at ``path`` has been committed."""
+    return _last_commit(spark, path) is not None
+
+
+def write_league_table(events: DataFrame, path: str, leagues: Iterable[str] | None = None) -> str:
+    """Replace ``leagues`` (default: those in ``events``) in the league table at ``path``.
 
-    Dynamic partition overwrite replaces only the leagues present in
-    ``events``; other leagues already stored at ``path`` stay.
+    The rows go to a new folder, partitioned by league.  A commit record then
+    names the folder that holds each league, so readers see all of a write or
+    nothing of it, a write that stops early can be repeated, and a league
+    without rows in ``events`` becomes empty.  Other leagues stay as they are.
+    One job may write at a time.  Replaced folders are kept.
     """
-    writer = events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league")
-    if fmt == "csv":
-        writer = (
-            writer.option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-        )
-    writer.format(fmt).save(path)
+    spark = events.sparkSession
+    run = uuid.uuid4().hex
+    events.write.partitionBy("league").parquet(os.path.join(path, "data", f"run={run}"))
+    if leagues is None:
+        written = spark.read.schema(events.schema).parquet(os.path.join(path, "data", f"run={run}"))
+        leagues = [r["league"] for r in written.select("league").distinct().collect()]
+    last = _last_commit(spark, path)
+    runs = {r["league"]: r["run"] for r in last["runs"]} if last else {}
+    runs.update(dict.fromkeys(leagues, run))
+    record = (last["version"] + 1 if last else 1, events.schema.json(), list(runs.items()))
+    spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(os.path.join(path, "commits"))
     return path
 
 
+def read_league_table(spark: SparkSession, path: str) -> DataFrame:
+    """The committed rows of the league table at ``path``; a filter on league prunes folders."""
+    last = _last_commit(spark, path)
+    if last is None:
+        raise FileNotFoundError(f"no committed league table at {path}")
+    schema = StructType.fromJson(json.loads(last["columns"]))
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(os.path.join(path, "data"))
+    current = F.lit(False)
+    for league, run in last["runs"]:
+        current = current | (F.col("league").eqNullSafe(F.lit(league)) & (F.col("run") == run))
+    return rows.where(current).select(*schema.names)
+
+
 def union_match_files(frames: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL of event frames aligned by column name; a missing column becomes null."""
     frames = list(frames)
@@ -77,16 +114,15 @@ def union_match_files(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def merge_leagues(
-    spark: SparkSession, root: str, output: str, leagues: Iterable[str] = DEFAULT_LEAGUES, fmt: str = "parquet"
+    spark: SparkSession, root: str, output: str, leagues: Iterable[str] = DEFAULT_LEAGUES
 ) -> str:
-    """Merge ``<root>/<league>/*.csv`` match files into one table partitioned by league.
+    """Merge ``<root>/<league>/*.csv`` match files into the league table at ``output``.
 
     Every requested league is checked before anything is written, then one
-    job scans all folders and writes; only the requested leagues' partitions
-    of ``output`` are replaced.
+    job scans all folders and writes; only the requested leagues are replaced.
     """
-    events = scan_match_files(spark, root, leagues)
-    return write_league_table(events, output, fmt)
+    leagues = list(leagues)
+    return write_league_table(scan_match_files(spark, root, leagues), output, leagues)
 
 
 def scan_league_tables(
@@ -94,14 +130,14 @@ def scan_league_tables(
 ) -> DataFrame:
     """Load combined league tables, optionally only some leagues.
 
-    ``fmt="parquet"`` reads a table partitioned by league (the filter prunes
-    partitions).  ``fmt="csv"`` reads CSV with a header row: either folders
+    ``fmt="parquet"`` reads a table that :func:`write_league_table` wrote (the
+    filter prunes partitions).  ``fmt="csv"`` reads CSV with a header row: either folders
     partitioned by league (as :func:`export_league_csv` writes them) or
     ``<league>_combined.csv`` files, whose league is taken from the file
     name.  Columns are matched by name, original header names or ours.
     """
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = read_league_table(spark, path)
     elif fmt == "csv":
         # Every file's header is checked, so a different column order fails instead of swapping values.
         raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
@@ -127,10 +163,10 @@ def scan_league_tables(
 
 
 def export_league_csv(events: DataFrame, path: str, single_file: bool = False) -> str:
-    """Export with the original header names, one folder per league.
+    """Export to the new folder ``path`` with the original header names, one folder per league.
 
-    Rows keep file order when ``single_file`` is set (sorted by source file
-    and line); otherwise each task writes its own part.
+    With ``single_file`` each league is one file in file order (sorted by
+    source file and line); otherwise each task writes its own part.
     """
     renamed = events.select(
         "league",
@@ -139,16 +175,14 @@ def export_league_csv(events: DataFrame, path: str, single_file: bool = False) -
         F.col("incident_number").alias("_line"),
     )
     if single_file:
-        renamed = renamed.coalesce(1).sortWithinPartitions("league", "_file", "_line")
+        renamed = renamed.repartition("league").sortWithinPartitions("league", "_file", "_line")
     out = renamed.drop("_file", "_line")
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("escape", '"')
         # Values are exported exactly; the CSV writer trims white space by default.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("league")
         .csv(path)
     )

@@ -24,17 +24,22 @@ def is_match_file(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
-def latest_deliveries(files: DataFrame) -> DataFrame:
-    """Keep only the latest delivery of each (league, file_name).
+def body_digest(body: Column) -> Column:
+    """Tells the deliveries of one file apart."""
+    return F.sha2(body, 256)
 
-    One aggregation with partial combine: the larger struct wins, that is the
-    latest ``received_at`` (and the larger body on an exact tie, so the choice
-    is deterministic).
-    """
-    latest = files.groupBy("league", "file_name").agg(
-        F.max(F.struct("received_at", "body")).alias("_d")
+
+def delivery_rank(received_at: Column, digest: Column) -> Column:
+    """The delivery of a file that ranks highest counts: the latest, and on a tie the larger digest."""
+    return F.struct(received_at.alias("received_at"), digest.alias("delivery"))
+
+
+def latest_deliveries(files: DataFrame) -> DataFrame:
+    """Keep only the latest delivery of each (league, file_name), by :func:`delivery_rank`."""
+    rank = delivery_rank(F.col("received_at"), body_digest(F.col("body")))
+    return files.groupBy("league", "file_name").agg(
+        F.max("received_at").alias("received_at"), F.max_by("body", rank).alias("body")
     )
-    return latest.select("league", "file_name", "_d.received_at", "_d.body")
 
 
 def _header_names(body: Column) -> Column:

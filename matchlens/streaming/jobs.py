@@ -21,7 +21,7 @@ from matchlens.operators.odds import BOOK_KEY, normalize_outcome
 from matchlens.operators.ratings import resume_replay
 from matchlens.schema import LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from matchlens.settings import DEFAULT_ELO, EloParams
-from matchlens.sources.match_files import is_match_file, parse_match_files
+from matchlens.sources.match_files import body_digest, delivery_rank, is_match_file, parse_match_files
 from matchlens.streaming.changelog import latest_per_key, read_changes, run_until_done, write_batch
 from matchlens.workspace import path_exists
 
@@ -99,22 +99,26 @@ def run_feed_ingest(files_stream: DataFrame, output: str, checkpoint: str) -> No
     """Parse delivered match files as they arrive and append them by delivery.
 
     Rows keep their delivery (file, time and a hash of the body) and line
-    number; reading the table keeps only each file's latest delivery, so a
-    re-delivery replaces the rows of the earlier one.
+    number, and a log lists every delivery, also one without rows.  Reading
+    the table keeps only each file's latest delivery, so a re-delivery
+    replaces the rows of the earlier one.
     """
-    files = files_stream.where(is_match_file(F.col("file_name"))).withColumn("delivery", F.sha2(F.col("body"), 256))
-    deliveries = os.path.join(output, "deliveries")
+    files = files_stream.where(is_match_file(F.col("file_name"))).withColumn("delivery", body_digest(F.col("body")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = parse_match_files(batch, keep=["league", "received_at", "delivery"], line_number=True)
-        write_batch(rows, deliveries, batch_id)
+        write_batch(rows, os.path.join(output, "rows"), batch_id)
+        log = batch.select("league", F.col("file_name").alias("source_file"), "received_at", "delivery")
+        write_batch(log, os.path.join(output, "deliveries"), batch_id)
 
     run_until_done(_start(files, checkpoint, sink, output_mode="append"))
 
 
 def current_league_table(spark: SparkSession, output: str) -> DataFrame:
-    rows = read_changes(spark, os.path.join(output, "deliveries"))
-    latest = rows.groupBy("league", "source_file").agg(F.max(F.struct("received_at", "delivery")).alias("_d"))
+    rows = read_changes(spark, os.path.join(output, "rows"))
+    rank = delivery_rank(F.col("received_at"), F.col("delivery"))
+    deliveries = read_changes(spark, os.path.join(output, "deliveries"))
+    latest = deliveries.groupBy("league", "source_file").agg(F.max(rank).alias("_d"))
     chosen = latest.select(
         "league", "source_file", F.col("_d.received_at").alias("received_at"), F.col("_d.delivery").alias("delivery")
     )

@@ -9,6 +9,7 @@ import pytest
 
 from matchlens.operators import feeds as FD
 from matchlens.schema import EVENT_COLUMNS, FEED_FILES, MATCH_EVENTS
+from matchlens.sources import league_tables
 from matchlens.sources import (
     MissingLeagueData,
     export_league_csv,
@@ -106,6 +107,58 @@ def test_refresh_replaces_redelivered_files_and_is_idempotent(spark, scratch_dir
     assert sorted(first) == sorted(second)
 
 
+def _event_tables(spark, folder, events, files):
+    spark.createDataFrame(events, MATCH_EVENTS).write.parquet(os.path.join(folder, "match_events.parquet"))
+    _files(spark, files).write.parquet(os.path.join(folder, "feed_files.parquet"))
+    return folder
+
+
+def test_refresh_empties_a_league_and_keeps_the_others(spark, scratch_dir):
+    stored = [
+        (9, "Delta", "Echo", "01/06/2020 15:00:00", "CR1", 0, 5, "ENG", "Cup_20200106_9_filtered.csv", T0),
+        (5, "Foxtrot", "Golf", "01/06/2020 15:00:00", "CR2", 0, 5, "SPA", "Copa_20200106_5_filtered.csv", T0),
+    ]
+    before = _event_tables(spark, os.path.join(scratch_dir, "before"), stored, [("notes.txt", "ENG", T0, "not a match file")])
+    emptied = [("Cup_20200106_9_filtered.csv", "ENG", T0 + dt.timedelta(days=1), HEADER_ONLY)]
+    after = _event_tables(spark, os.path.join(scratch_dir, "after"), stored, emptied)
+    table = os.path.join(scratch_dir, "league_events")
+    assert refresh_league_tables_job(spark, before, table=table).count() == 2
+    assert [r["league"] for r in refresh_league_tables_job(spark, after, table=table).collect()] == ["SPA"]
+
+
+@pytest.mark.parametrize("first_write", [True, False])
+def test_refresh_is_repeated_after_a_stop_before_its_commit(spark, scratch_dir, monkeypatch, first_write):
+    event = (5, "Foxtrot", "Golf", "01/06/2020 15:00:00", "CR2", 0, 5, "SPA", "Copa_20200106_5_filtered.csv", T0)
+    files = [("Cup_20200105_7_filtered.csv", "ENG", T0, FILE_A)]
+    tables = _event_tables(spark, os.path.join(scratch_dir, "tables"), [event], files)
+    table = os.path.join(scratch_dir, "league_events")
+    if not first_write:
+        refresh_league_tables_job(spark, tables, table=table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        # The rows are written, their commit is not.
+        patched.setattr(league_tables, "_last_commit", lambda *_: None if first_write else stop())
+        patched.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            league_tables.write_league_table(spark.read.parquet(os.path.join(tables, "match_events.parquet")), table)
+    result = refresh_league_tables_job(spark, tables, table=table)
+    assert sorted(r["league"] for r in result.collect()) == ["ENG", "ENG", "SPA"]
+
+
+def test_merge_into_a_used_table_empties_a_requested_league(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    for name, eng in (("first", FILE_A), ("second", HEADER_ONLY)):
+        tables = os.path.join(scratch_dir, name)
+        files = [("Cup_20200105_7_filtered.csv", "ENG", T0, eng), ("Ligue_20200205_8_filtered.csv", "FRA", T0, FILE_B)]
+        _files(spark, files).write.parquet(os.path.join(tables, "feed_files.parquet"))
+    merge_league_files_job(spark, os.path.join(scratch_dir, "first"), ["ENG", "FRA"], output=out)
+    merged = merge_league_files_job(spark, os.path.join(scratch_dir, "second"), ["ENG"], output=out)
+    assert [r["league"] for r in merged.collect()] == ["FRA", "FRA"]
+
+
 def test_folder_scan_reads_names_with_spaces_and_skips_notes(spark, scratch_dir):
     root = os.path.join(scratch_dir, "data")
     os.makedirs(os.path.join(root, "FRA"))

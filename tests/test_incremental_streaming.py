@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from matchlens.plans.streams import (
     stream_rating_updates_job,
 )
 from matchlens.operators.feeds import merge_league_files
+from matchlens.schema import FEED_FILES
 from matchlens.sources.tables import Tables
 
 from conftest import data_dir
@@ -118,3 +120,38 @@ def test_feed_ingest_stream_equals_merge(spark, scratch_dir):
     result = stream_feed_ingest_job(spark, "unused", state=state, source=os.path.join(src, "*"))
     expected = merge_league_files(files, None)
     assert_same_rows(result.toPandas(), expected.toPandas())
+
+
+def test_feed_ingest_follows_header_only_and_simultaneous_deliveries(spark, scratch_dir):
+    # Invented match files.
+    header = "RBallID,HomeTeam,AwayTeam,Timestamp,Incident,IncidentNumber,Minute\n"
+    line = "7,Alpha,Beta,01/05/2020 15:00:00,GOAL1,0,{}\n"
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    rounds = [
+        [("emptied.csv", "ENG", t0, header + line.format(1)), ("tied.csv", "ENG", t0, header + line.format(2))],
+        [("emptied.csv", "ENG", t1, header), ("tied.csv", "ENG", t0, header + line.format(3) + line.format(4))],
+    ]
+    src, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    for i, files in enumerate(rounds):
+        spark.createDataFrame(files, FEED_FILES).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        result = stream_feed_ingest_job(spark, "unused", state=state, source=os.path.join(src, "*"))
+    expected = merge_league_files(spark.createDataFrame(rounds[0] + rounds[1], FEED_FILES), None)
+    assert {r["source_file"] for r in expected.collect()} == {"tied.csv"}
+    assert_same_rows(result.toPandas(), expected.toPandas())
+
+
+def test_streams_read_a_folder_of_parts_and_resume_without_arguments(spark, scratch_dir):
+    t = Tables(spark, data_dir("sf0.001"))
+    for name in ("match_events", "odds_quotes", "feed_files"):
+        t.read(name).repartition(2).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    matches = match_dataset(t.match_events)
+    expected = {
+        stream_match_stats_job: matches,
+        stream_closing_odds_job: O.closing_odds(t.odds_quotes, matches),
+        stream_feed_ingest_job: merge_league_files(t.feed_files, None),
+        stream_rating_updates_job: elo_prematch_ratings(matches),
+    }
+    for job, batch in expected.items():
+        rows = batch.toPandas()
+        assert_same_rows(job(spark, scratch_dir).toPandas(), rows)
+        assert_same_rows(job(spark, scratch_dir).toPandas(), rows)

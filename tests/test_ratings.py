@@ -329,3 +329,11 @@ def test_league_mean_stays_at_initial_rating_without_self_play(spark):
     m = match_dataset(t.match_events).where(F.col("home_team") != F.col("away_team"))
     for r in R.elo_final_ratings(m).groupBy("league").agg(F.avg("rating").alias("mean")).collect():
         assert r["mean"] == pytest.approx(1500.0, abs=1e-6)
+
+
+def test_every_league_replays_in_its_own_task(spark):
+    leagues = [f"L{i}" for i in range(16)]
+    rows = [(league, "2019-2020", n, "A", "B", "H") for league in leagues for n in range(3)]
+    matches = spark.createDataFrame(rows, "league string, season string, match_id long, home_team string, away_team string, result string")
+    tasks = R.replay_ratings(matches).select("league", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["task"] for r in tasks}) == len(leagues)
