@@ -10,13 +10,13 @@ from matchlens.operators import events as E
 from matchlens.operators import matches as M
 from matchlens.operators import pricing as P
 from matchlens.operators.incremental import update_match_table
-from matchlens.operators.ratings import ORDER_MATCH_ID, attach_ratings, elo_prematch_ratings
-from matchlens.schema import MATCH_KEY
+from matchlens.operators.ratings import ORDER_MATCH_ID, elo_prematch_ratings
 from matchlens.plans.common import (
     build_match_table,
     build_priced_tables,
     new_run,
     open_tables,
+    save,
     select_leagues,
     stored_priced,
 )
