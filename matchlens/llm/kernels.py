@@ -13,7 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: Text hashed at a time; arrays of this many hashes fit a core's cache.
+SLICE_BYTES = 1 << 17
+#: Powers kept for all slices; longer texts get their own.
+KEPT_POWERS = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,10 +47,10 @@ _power_tables: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``; a table for ordinary slices is kept."""
-    if n > SLICE_BYTES * 2:
+    if n > KEPT_POWERS:
         return _powers(base, n)
     if base not in _power_tables:
-        _power_tables[base] = _powers(base, SLICE_BYTES * 2)
+        _power_tables[base] = _powers(base, KEPT_POWERS)
     return _power_tables[base][:n]
 
 
@@ -155,8 +158,13 @@ def character_shingles(texts: pa.Array, k: int) -> Iterator[tuple[int, int, np.n
     for lo, hi, data, offsets in text_slices(texts):
         chars = np.flatnonzero((data & 0xC0) != 0x80)
         starts, ends, rows = windows(np.searchsorted(chars, offsets), k)
-        chars = np.append(chars, len(data))
-        yield lo, hi, slice_hashes(prefix_hashes(data), chars[starts], chars[ends]), rows
+        sums, scale = prefix_hashes(data)[np.append(chars, len(data))], powers(INVERSE, len(data) + 1)[chars]
+        n = max(0, len(chars) - k + 1)
+        every = mix((sums[k:] - sums[:n]) * scale[:n])
+        hashes = every[np.minimum(starts, n - 1)] if n else np.zeros(len(starts), np.uint64)
+        short = np.flatnonzero(ends - starts < k)
+        hashes[short] = mix((sums[ends[short]] - sums[starts[short]]) * scale[starts[short]])
+        yield lo, hi, hashes, rows
 
 
 def minima(hashes: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

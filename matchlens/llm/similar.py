@@ -51,6 +51,14 @@ class Similarity:
         parts = [kernels.minima(h, rows, self.multipliers) for _, _, h, rows in self.shingles(texts, self.size)]
         return np.concatenate(parts) if parts else np.zeros((0, self.bands * self.rows), np.uint32)
 
+    def sets_and_signatures(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """Both for texts that are held together, hashed once."""
+        sets, parts = [], [np.zeros((0, self.bands * self.rows), np.uint32)]
+        for lo, hi, hashes, rows in self.shingles(texts, self.size):
+            sets += [np.unique(hashes[rows[i] : rows[i + 1]]) for i in range(hi - lo)]
+            parts.append(kernels.minima(hashes, rows, self.multipliers))
+        return sets, np.concatenate(parts)
+
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The shingle set of every text, sorted."""
         for lo, hi, hashes, rows in self.shingles(texts, self.size):
@@ -112,9 +120,13 @@ def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarit
     key = F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in groups(batches, "block"):
-            ids = np.asarray(block["id"])
-            roots = link_similar(block["text"], similarity)
+        for table in whole_groups(batches, "block"):
+            ids, blocks = np.asarray(table["id"]), np.asarray(table["block"])
+            sets, signatures = similarity.sets_and_signatures(table["text"])
+            cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+            roots = np.concatenate(
+                [lo + link_similar(sets[lo:hi], signatures[lo:hi], similarity.percent) for lo, hi in zip(cuts, cuts[1:], strict=False)]
+            )
             linked = roots != np.arange(len(roots))
             yield pa.record_batch({"a": ids[linked], "b": ids[roots[linked]]})
 
@@ -127,38 +139,40 @@ def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarit
     return connected_components(similar, job)
 
 
-def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of consecutive rows with one value of the integer column ``key``."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of consecutive rows, cut only where the integer column ``key`` changes.
+
+    Small groups come many at a time, so that their texts are hashed together.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        if not len(batch):
+            continue
         keys = np.asarray(batch[key])
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        for lo, hi in zip(cuts, cuts[1:], strict=False):
-            if lo == hi:
-                continue
-            if held and held[-1][key][0].as_py() != int(keys[lo]):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(lo, hi - lo))
+        if held and held[-1][key][-1].as_py() != int(keys[0]):
+            yield pa.Table.from_batches(held)
+            held = []
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if len(changes):
+            yield pa.Table.from_batches([*held, batch.slice(0, changes[-1])])
+            held, batch = [], batch.slice(changes[-1])
+        held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
 
 
-def link_similar(texts: pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
+def link_similar(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> np.ndarray:
     """For every text, the position of one text that it is connected with through similar pairs.
 
     Searches breadth first: each text reached is compared with those not
     reached yet, first by signature, then on the full sets, so texts that are
     already connected are not compared again.
     """
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    sets = list(similarity.sets(texts))
-    signatures = similarity.signatures(texts)
     sizes = np.array([len(s) for s in sets])
     _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbers = np.split(numbers, np.cumsum(sizes)[:-1])
     marked = np.zeros(int(sizes.sum()) + 1, dtype=bool)
-    share = similarity.percent / 100
+    share = percent / 100
     # Four standard deviations of the estimate below the threshold.
     least = share - 4 * np.sqrt(share * (1 - share) / signatures.shape[1])
 
@@ -170,14 +184,14 @@ def link_similar(texts: pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
         while reached and len(left):
             at = reached.pop()
             alike = (signatures[left] == signatures[at]).mean(axis=1) >= least
-            alike &= np.minimum(sizes[left], sizes[at]) * 100 >= similarity.percent * np.maximum(sizes[left], sizes[at])
+            alike &= np.minimum(sizes[left], sizes[at]) * 100 >= percent * np.maximum(sizes[left], sizes[at])
             if not alike.any():
                 continue
             marked[numbers[at]] = True
             found = np.zeros(len(left), dtype=bool)
             for i in np.flatnonzero(alike):
                 common = int(np.count_nonzero(marked[numbers[left[i]]]))
-                found[i] = 100 * common >= similarity.percent * (sizes[left[i]] + sizes[at] - common)
+                found[i] = 100 * common >= percent * (sizes[left[i]] + sizes[at] - common)
             marked[numbers[at]] = False
             roots[left[found]] = root
             reached.extend(left[found])
