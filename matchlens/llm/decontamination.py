@@ -62,16 +62,16 @@ def benchmark_overlap(
 
     def item_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, text, words in zip(batch["item"], batch["text"], item_words(batch["text"]), strict=True):
+            for item, words in zip(batch["item"], item_words(batch["text"]), strict=True):
                 short = 0 < len(words) < span_words
                 prints = kernels.gram_hashes(words, len(words)) if short else winnow(kernels.gram_hashes(words, GRAM_WORDS), window)
                 n = len(prints)
                 yield pa.record_batch({
                     "fingerprint": prints.view(np.int64), "words": np.full(n, len(words) if short else 0, np.int32),
-                    "item": pa.array([item.as_py()] * n, pa.string()), "item_text": pa.array([text.as_py()] * n, pa.string()),
+                    "item": pa.array([item.as_py()] * n, pa.string()),
                 })
 
-    wanted = stored(items.mapInArrow(item_fingerprints, "fingerprint long, words int, item string, item_text string"), JOB)
+    wanted = stored(items.mapInArrow(item_fingerprints, "fingerprint long, words int, item string"), JOB)
     short_lengths = [r.words for r in wanted.where("words > 0").select("words").distinct().collect()]
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def benchmark_overlap(
         JOB,
     )
     candidates = stored(
-        pairs.join(wanted.select(F.col("item").alias("i"), "item_text").distinct(), F.col("item") == F.col("i"))
+        pairs.join(items.select(F.col("item").alias("i"), F.col("text").alias("item_text")).distinct(), F.col("item") == F.col("i"))
         .groupBy(F.col("id").alias("candidate"))
         .agg(F.collect_list(F.struct("item", "item_text")).alias("items")),
         JOB,
@@ -129,6 +129,8 @@ def shared_runs(words: np.ndarray, items: list[dict], span_words: int) -> tuple[
     edges = np.zeros(len(words) + 1, np.int64)
     names = set()
     for item, wanted in zip(items, item_words(pa.array([i["item_text"] for i in items], pa.string())), strict=True):
+        if not len(wanted):
+            continue
         size = min(span_words, len(wanted))
         at = np.flatnonzero(np.isin(kernels.gram_hashes(words, size), kernels.gram_hashes(wanted, size)))
         if len(at):

@@ -91,7 +91,7 @@ def test_packed_pieces_rebuild_every_document(documents, rows):
 
 def test_shared_runs_and_short_items_are_found(spark, documents, rows):
     passage = " ".join(rows[0][1].split()[5:15])
-    items = spark.createDataFrame([("a", passage.upper()), ("b", "Two words!"), ("c", None), ("d", "?")], "item_id string, text string")
+    items = spark.createDataFrame([("a", passage.upper()), ("b", "Two words!"), ("c", None), ("d", "?"), ("b", None), ("a", "")], "item_id string, text string")
     found = {r.doc_id: r for r in benchmark_overlap(documents, items).collect()}
     assert [tuple(h) for h in found[0]["hits"]] == [(5, 15)] and found[0]["items"] == ["a"]
     assert [tuple(h) for h in found[29]["hits"]] == [(0, 2)] and found[29]["items"] == ["b"]
