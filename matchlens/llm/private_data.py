@@ -30,8 +30,6 @@ NOT_DIGITS = re.compile(r"[^0-9]+")
 CONTEXT_WORDS = 8
 #: Different contexts in which a term must stand by the same value.
 LEAST_CONTEXTS = 3
-#: Share of the term's documents by the value that must differ in context; copies of one text don't.
-VARIED = 0.9
 #: Probability of the value, given the term, from which the term gives it away.
 DISCLOSURE = 0.5
 LEAST_CHARACTERS = 3
@@ -96,12 +94,13 @@ def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """Terms that give a personal value away: (term, value, probability).
 
-    Over all documents (id, text), counts how often a term stands near a value
-    and how many documents hold the term at all.  A term reveals a value if at
-    least half of its documents have it near that value, in three or more
-    contexts that nearly all differ, so that copies of one text prove nothing.
+    Over all documents (id, text), counts the different contexts in which a
+    term stands near a value, and the different texts that hold the term
+    elsewhere only.  A term reveals a value if there are three or more such
+    contexts and they are at least half of both together.  Each context and
+    each text counts once, so copies neither prove nor disprove anything.
     """
-    documents = documents.where("text is not null")
+    documents = documents.where("text is not null").select(F.xxhash64("text").alias("id"), "text")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,18 +111,17 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
                 "term": pa.array(terms, pa.string()), "around": pa.array(around, pa.int64()),
             })
 
-    id_type = documents.schema["id"].dataType.simpleString()
-    near = documents.mapInArrow(pairs, f"id {id_type}, value string, term string, around long")
-    near = near.groupBy("value", "term", "around").agg(F.count_distinct("id").alias("n"))
+    near = documents.mapInArrow(pairs, "id long, value string, term string, around long")
     near = stored(
-        near.groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= VARIED * F.col("together"))),
+        near.groupBy("value", "term").agg(F.count_distinct("around").alias("contexts"), F.count_distinct("id").alias("together"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS),
         JOB,
     )
-    held = document_terms(documents, near.select("term").distinct()).groupBy(F.col("term").alias("held")).agg(F.count("*").alias("n"))
+    held = document_terms(documents, near.select("term").distinct()).groupBy(F.col("term").alias("held")).agg(F.count_distinct("id").alias("n"))
+    elsewhere = F.greatest(F.col("n") - F.col("together"), F.lit(0))
     return (
         near.join(held, F.col("term") == F.col("held"))
-        .select("term", "value", F.least(F.lit(1.0), F.col("together") / F.col("n")).alias("probability"))
+        .select("term", "value", (F.col("contexts") / (F.col("contexts") + elsewhere)).alias("probability"))
         .where(F.col("probability") >= DISCLOSURE)
     )
 

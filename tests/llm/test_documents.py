@@ -132,3 +132,13 @@ def test_terms_that_give_a_value_away_are_marked(spark):
     df = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     found = {r.doc_id: r.out for r in df.select("doc_id", sanitized("text", "spans").alias("out")).collect()}
     assert found[6] == "[term] alone" and "[email]" in found[0] and found[7] == ""
+
+
+def test_copies_do_not_hide_or_make_revealing_terms(spark):
+    # Made-up people and addresses.
+    texts = [f"foo{i} Zorro wrote bar{i} to a.b@c.example about thing{i}" for i in range(10)]
+    texts += [texts[0]] * 2 + ["Zorro alone"] * 12 + ["Yara wrote to y@c.example"] * 5
+    df = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [r.out for r in df.orderBy("doc_id").select(sanitized("text", "spans").alias("out")).collect()]
+    assert found[12:24] == ["[term] alone"] * 12
+    assert all("Zorro" not in text for text in found) and found[24].startswith("Yara ")
