@@ -32,7 +32,8 @@ class Similarity:
     """What counts as similar, and how texts are hashed.
 
     A pair of similarity s shares a bucket with probability
-    1 - (1 - s**rows)**bands.
+    1 - (1 - s**rows)**bands.  Links are dropped if their signatures suggest
+    a similarity below ``link_percent``.
     """
 
     shingles: Callable
@@ -40,6 +41,7 @@ class Similarity:
     percent: int
     bands: int
     rows: int
+    link_percent: int = 40
 
     @property
     def multipliers(self) -> np.ndarray:
@@ -79,8 +81,8 @@ class Similarity:
 
     @property
     def most_differing_bits(self) -> int:
-        """Sketch bits that may differ in a link: the mean at a similarity of 0.4."""
-        return round(0.3 * min(63, self.bands * self.rows))
+        """Sketch bits that may differ in a link: the mean at a similarity of ``link_percent``."""
+        return round((100 - self.link_percent) / 200 * min(63, self.bands * self.rows))
 
 
 def bucket_links(buckets: DataFrame, similarity: Similarity) -> DataFrame:

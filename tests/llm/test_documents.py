@@ -72,6 +72,13 @@ def test_one_line_of_each_group_stays(documents, rows):
     assert len(kept) == len(set(kept))
 
 
+def test_line_with_one_changed_character_goes(spark):
+    line = "The keeper held a late shot from outside the area."
+    texts = [line, line.replace("late", "lace"), line.replace("held", "hold"), "The winger sent a long pass over the whole defence."]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r.text for r in found.collect()] == [line, "", "", texts[3]]
+
+
 def test_packed_pieces_rebuild_every_document(documents, rows):
     tokenizer, ranks = tokenizer_files(os.environ["TOKENIZER_DIR"])
     encode = Tokenizer.from_file(tokenizer).encode
