@@ -138,11 +138,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     Adds host, path, rule (null if none fits) and verdict.  A null URL, or one
     without ``://``, has no host and is allowed.
     """
-    lengths = sorted({len(rule) - rule.index("/") for rule in rules} | {1})
+    # The key without a path is the one that hosts are listed under.
+    lengths = sorted({len(rule) - rule.index("/") for rule in rules} | {0})
     host, path = host_and_path(F.col(f"row.{url_col}"))
     rows = pages.select(F.struct("*").alias("row")).select("row", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("keys", rule_keys(lengths))
-    listed = blocked_hosts.where("host != ''").select(F.concat("host", F.lit("/")).alias("key"), F.lit(True).alias("listed"))
+    listed = blocked_hosts.where("host != ''").select(F.col("host").alias("key"), F.lit(True).alias("listed"))
     seen = rows.select(F.explode("keys").alias("key")).distinct().select("key", F.lit(False).alias("listed"))
     ruled = pages.sparkSession.createDataFrame([(rule, True) for rule in rules], "key string, listed boolean")
     cascade = pages.sparkSession.sparkContext.broadcast(build_cascade(seen.union(listed).union(ruled)))

@@ -40,6 +40,7 @@ def test_longest_rule_then_host_list(spark):
     urls = {
         "https://a.Example.org/es/1?x": ("example.org/es/", "block"), "http://example.org/en/2": ("org/", "allow"),
         "http://x.com/de/": ("com/de/", "block"), "http://bad.net/a": (None, "block"), "http://good.net": (None, "allow"),
+        "http://bad.net": (None, "block"), "http://a.bad.net?x=1": (None, "block"), "http://notbad.net": (None, "allow"),
         "no url": (None, "allow"), None: (None, "allow"),
     }
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
