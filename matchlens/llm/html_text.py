@@ -19,6 +19,8 @@ from matchlens.session import ship_package
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as prose.
 SILENT = frozenset("button canvas head iframe noscript object option script select style svg template textarea title".split())
+#: Elements that can stand in a page's head; any other one, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements inside a line of text; all others start and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q ruby rb rp rt s "
@@ -59,6 +61,8 @@ class PageParser(HTMLParser):
         self.linked = self.count = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
         if tag == "br":
@@ -87,7 +91,13 @@ class PageParser(HTMLParser):
                 del self.open[i:]
                 return
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         tags = {t for t, _, _ in self.open}
         if not tags & SILENT:
             self.parts.append(data)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 from matchlens.llm.components import connected_components
-from matchlens.llm.html_text import extract_main_text, minimum_cut
+from matchlens.llm.html_text import extract_main_text, main_text, minimum_cut
 from matchlens.llm.tool_calls import link_tool_calls
 from matchlens.llm.url_filter import RULES, filter_urls
 
@@ -36,6 +36,14 @@ def test_article_text_without_surroundings(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == ["Head\nA <b> text next\nShort.", "", ""]
 
 
+def test_head_may_lack_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style>\n"
+    for body in ("<body><article><p>Text.</article>", "<article><p>Text.</article>", "</head><body><article><p>Text.</article>"):
+        assert main_text(head + body) == "Text."
+    long = "Text without any element around it, as long as a sentence of an article usually is, or longer."
+    assert main_text(head + long) == long
+
+
 def test_longest_rule_then_host_list(spark):
     urls = {
         "https://a.Example.org/es/1?x": ("example.org/es/", "block"), "http://example.org/en/2": ("org/", "allow"),
