@@ -37,7 +37,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that share a run of ten words with a benchmark item."""
+    """Drop documents that share a run of ten words with a benchmark item, or hold a shorter one of six or more whole."""
     return drop_contaminated(docs, read_corpus_table(spark, tables_dir, "benchmark"))
 
 

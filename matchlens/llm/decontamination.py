@@ -16,6 +16,8 @@ from matchlens.session import ship_package
 JOB = "decontamination"
 #: Words hashed together into one fingerprint.
 GRAM_WORDS = 5
+#: Words from which a whole item is reason to drop a document; shorter ones are common phrases.
+LEAST_ITEM_WORDS = 6
 
 
 def winnow(grams: np.ndarray, window: int) -> np.ndarray:
@@ -40,13 +42,15 @@ def benchmark_overlap(
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
+    least_words: int = 1,
 ) -> DataFrame:
     """Find every run of ``span_words`` words that a document shares with a benchmark item.
 
     Of each ``span_words - 4`` consecutive five-word hashes, both sides keep
     the smallest, so any shared run of ``span_words`` words leaves a common
     fingerprint.  Joining fingerprints gives candidate pairs, and each is then
-    compared on all its words.  An item with fewer words is searched as a whole.
+    compared on all its words.  An item with fewer words is searched as a whole,
+    and one of fewer than ``least_words`` not at all.
 
     Words are compared without the case of A to Z.  Returns (id, n_words,
     hits: starts and ends of the shared word runs, items: ids of the items
@@ -63,7 +67,7 @@ def benchmark_overlap(
     def item_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, words in zip(batch["item"], item_words(batch["text"]), strict=True):
-                short = 0 < len(words) < span_words
+                short = least_words <= len(words) < span_words
                 prints = kernels.gram_hashes(words, len(words)) if short else winnow(kernels.gram_hashes(words, GRAM_WORDS), window)
                 n = len(prints)
                 yield pa.record_batch({
@@ -106,7 +110,7 @@ def benchmark_overlap(
         for batch in batches:
             counts, hits, items = [], [], []
             for words, near in zip(item_words(batch["text"]), batch["items"].to_pylist(), strict=True):
-                hit, names = shared_runs(words, near or [], span_words)
+                hit, names = shared_runs(words, near or [], span_words, least_words)
                 counts.append(len(words))
                 hits.append(hit)
                 items.append(sorted(names))
@@ -124,12 +128,12 @@ def benchmark_overlap(
     )
 
 
-def shared_runs(words: np.ndarray, items: list[dict], span_words: int) -> tuple[list[dict], set[str]]:
+def shared_runs(words: np.ndarray, items: list[dict], span_words: int, least_words: int) -> tuple[list[dict], set[str]]:
     """Runs of ``words`` that are covered by windows of the items, and the items that have such a window."""
     edges = np.zeros(len(words) + 1, np.int64)
     names = set()
     for item, wanted in zip(items, item_words(pa.array([i["item_text"] for i in items], pa.string())), strict=True):
-        if not len(wanted):
+        if len(wanted) < least_words:
             continue
         size = min(span_words, len(wanted))
         at = np.flatnonzero(np.isin(kernels.gram_hashes(words, size), kernels.gram_hashes(wanted, size)))
@@ -143,13 +147,13 @@ def shared_runs(words: np.ndarray, items: list[dict], span_words: int) -> tuple[
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that share no run of ten words with the benchmark; rows without an id stay.
+    """Documents that share no run of ten words, and no whole item of six to nine, with the benchmark.
 
     Items of fewer words are too common as phrases to drop a document for.
+    Rows without an id stay.
     """
-    overlap = benchmark_overlap(documents.where("doc_id is not null"), benchmark)
-    hit = overlap.where(F.exists("hits", lambda run: run["end"] - run["start"] >= 10))
-    hit = hit.select(F.col("doc_id").alias("hit_id")).distinct()
+    overlap = benchmark_overlap(documents.where("doc_id is not null"), benchmark, least_words=LEAST_ITEM_WORDS)
+    hit = overlap.where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
     return documents.join(hit, documents["doc_id"] == F.col("hit_id"), "left_anti")
 
 

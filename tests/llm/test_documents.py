@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from matchlens.llm.decontamination import benchmark_overlap
+from matchlens.llm.decontamination import benchmark_overlap, drop_contaminated
 from matchlens.llm.licenses import scan_licenses
 from matchlens.llm.line_dedup import drop_repeated_lines
 from matchlens.llm.near_dedup import near_duplicate_components
@@ -105,6 +105,13 @@ def test_shared_runs_and_short_items_are_found(spark, documents, rows):
     assert {i for i, r in found.items() if r["hits"]} <= {0, 12, 13, 29}
 
 
+def test_documents_with_a_whole_short_item_are_dropped(spark):
+    items = spark.createDataFrame([("a", "Who won the cup in May?"), ("b", "Who won it?"), ("c", "the late game")], "item_id string, text string")
+    texts = ["Quiz: who won the cup in May? Nobody.", "Who won the cup in June?", "Who won it? The late game.", None]
+    kept = drop_contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+
+
 def test_quality_measures_and_verdict(spark):
     prose = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120)) + "."
     shouting = prose.upper().replace(" ", "!! ")
