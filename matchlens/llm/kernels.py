@@ -102,10 +102,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
     return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, side="right") - 1
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Prefix sums whose differences hash any slice; ASCII capitals count as small letters."""
+def prefix_hashes(data: np.ndarray, values: np.ndarray = LOWER_VALUES) -> np.ndarray:
+    """Prefix sums whose differences hash any slice.
+
+    ASCII capitals count as small letters unless ``values`` is ``BYTE_VALUES``.
+    """
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(LOWER_VALUES[data] * powers(MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum(values[data] * powers(MULTIPLIER, len(data)), out=sums[1:])
     return sums
 
 
@@ -113,11 +116,13 @@ def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, values: np.ndarray = LOWER_VALUES
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word and the index of the first word of each row (one more at the end)."""
     starts, ends, rows = word_spans(data, offsets, is_word)
     first = np.searchsorted(rows, np.arange(len(offsets)))
-    return slice_hashes(prefix_hashes(data), starts, ends), first
+    return slice_hashes(prefix_hashes(data, values), starts, ends), first
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:

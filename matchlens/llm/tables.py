@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from matchlens.sources.tables import table_path
 from matchlens.workspace import run_folder
 
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-#: Rows of a narrow table that every executor may hold for a join: some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+#: Bytes of values that every executor may hold for a join.
+BROADCAST_BYTES = 64 << 20
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,9 +47,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes that a value takes; numbers and places of strings and arrays count as eight."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.octet_length(value) + 8
+    if isinstance(kind, StructType):
+        return sum((F.coalesce(value_bytes(value[f.name], f.dataType), F.lit(8)) for f in kind.fields), F.lit(0))
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, StringType | BinaryType | StructType | ArrayType):
+            item = lambda v: F.coalesce(value_bytes(v, kind.elementType), F.lit(8)).cast("long")
+            return F.reduce(value, F.lit(8).cast("long"), lambda n, v: n + item(v))
+        return F.size(value) * 8 + 8
+    return F.lit(8)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a stored, narrow table for a broadcast join if its row count allows it.
+    """Mark a stored table for a broadcast join if its values take ``BROADCAST_BYTES`` at most.
 
-    Beyond ``BROADCAST_ROWS`` the table comes back as it is and the join shuffles.
+    A larger table comes back as it is, and the join shuffles.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    row = df.select(F.struct("*").alias("row"))
+    size = row.agg(F.sum(value_bytes(F.col("row"), row.schema["row"].dataType).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
