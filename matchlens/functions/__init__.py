@@ -14,6 +14,7 @@ from matchlens.functions.timeparse import (
     ntz_as_utc,
     season_of,
     seconds_between,
+    time_in_layout,
 )
 
 __all__ = [
@@ -29,5 +30,6 @@ __all__ = [
     "season_of",
     "seconds_between",
     "stat_counters",
+    "time_in_layout",
     "trim_space",
 ]

@@ -10,6 +10,8 @@ saving gap) and an impossible date gives null instead of an error.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,21 @@ def season_of(ts: Column, start_month: int = 8) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double; both must be TIMESTAMP (instants)."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
+
+
+def time_in_layout(text: Column, layout: str) -> Column:
+    """Parse text of exactly one numeric layout, such as ``yyyy-MM-dd HH:mm:ss``, to a wall-clock time.
+
+    Null unless every digit is there and the text names a real date and time;
+    a layout without seconds means second 0.
+    """
+    digits = re.sub("[yMdHms]", "[0-9]", layout)
+
+    def field(letter: str) -> Column:
+        size = layout.count(letter)
+        return F.substring(text, layout.index(letter) + 1, size).cast("int") if size else F.lit(0)
+
+    year, month, day, hour, minute, second = map(field, "yMdHms")
+    return F.when(
+        text.rlike(f"^{digits}\\z") & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions import ntz_as_utc
-from matchlens.operators.pricing import with_prediction
+from matchlens.operators.pricing import probability_of, with_prediction
 from matchlens.operators.running import running_max, running_sums
 from matchlens.schema import MATCH_KEY
+from matchlens.settings import OUTCOMES, SAFE_BET_THRESHOLD
 
 SETTLE_ORDER = [*MATCH_KEY[1:], "bookmaker", "outcome"]
 
@@ -99,6 +100,20 @@ def settle_ledger_bets(ledger: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def settlement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bets whose result, settlement or profit differs between two settled ledgers, with both values."""
+    values = ["result", "settlement", "profit"]
+    pairs = old.select("bet_id", "account", "league", "match_id", *[F.col(c).alias(f"old_{c}") for c in values]).join(
+        new.select("bet_id", *[F.col(c).alias(f"new_{c}") for c in values]), "bet_id"
+    )
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.coalesce("new_profit", F.lit(0.0)) - F.coalesce("old_profit", F.lit(0.0))
+    both = [f"{age}_{c}" for c in values for age in ("old", "new")]
+    return pairs.where(~same).select("bet_id", "account", "league", "match_id", *both, change.alias("profit_change"))
+
+
 def account_bankroll(settled: DataFrame) -> DataFrame:
     """Running profit, stake, peak and drawdown per account over its won and lost bets."""
     bets = settled.where(F.col("settlement").isin("won", "lost")).select(
@@ -152,6 +167,35 @@ def roi_by_bookmaker(settled: DataFrame) -> DataFrame:
     )
 
 
+def bet_on_predictions(
+    predictions: DataFrame, best: DataFrame, matches: DataFrame, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
+    """A unit stake on every outcome whose probability times best odds reaches ``threshold``, settled.
+
+    ``predictions`` has one row per match row; one row per outcome comes back,
+    also without a bet or odds.
+    """
+    kickoffs = matches.select(*MATCH_KEY, "kickoff_ts")
+    rows = predictions.join(kickoffs, MATCH_KEY).withColumn("outcome", F.explode(F.array(*map(F.lit, OUTCOMES))))
+    rows = rows.withColumn("p", probability_of(F.col("outcome"))).join(
+        best.select("league", "match_id", "outcome", "bookmaker", "book_odds"), ["league", "match_id", "outcome"], "left"
+    )
+    bet = F.coalesce(F.col("p") * F.col("book_odds") >= threshold, F.lit(False))
+    won = F.col("outcome") == F.col("result")
+    return rows.withColumn("bet", bet).select(
+        *MATCH_KEY, "outcome", "kickoff_ts", "result", "p", "bookmaker", "book_odds", "bet",
+        F.when(~F.col("bet"), 0.0).when(won, F.col("book_odds") - 1.0).otherwise(-1.0).alias("profit"),
+    )
+
+
+def season_report(settled: DataFrame) -> DataFrame:
+    """Bets, wins, profit and return per season of settled unit stakes."""
+    return settled.where("bet").groupBy("season").agg(
+        F.count("*").alias("bets"), F.count_if(F.col("profit") > 0).alias("wins"),
+        F.sum("profit").alias("profit"), F.avg("profit").alias("roi"),
+    )
+
+
 def performance_consistency(priced: DataFrame, settled_safe: DataFrame) -> DataFrame:
     """Accuracy and return by league and season, per league and overall.
 

@@ -19,9 +19,10 @@ from matchlens.functions import (
     normalized_code,
     season_of,
     seconds_between,
+    time_in_layout,
 )
 from matchlens.schema import EVENT_COLUMNS
-from matchlens.settings import DEFAULT_ELO, STATISTICS
+from matchlens.settings import DEFAULT_ELO, EVENT_TIME_LAYOUTS, STATISTICS
 
 LATE_SECONDS = 3600
 
@@ -200,6 +201,37 @@ def team_name_variants(events: DataFrame) -> DataFrame:
     return out.where(F.col("variants") >= 2).select("league", "raw_name", "canonical", "rows", "variants")
 
 
+def team_spellings(events: DataFrame) -> DataFrame:
+    """The commonest spelling of every team name that is not spelled so itself: (league, raw_name, spelling).
+
+    Spellings belong together if they have the same canonical form; the one on
+    most rows of the league counts, on a tie the smallest by code point.
+    """
+    names = events.select("league", F.explode(F.array("home_team", "away_team")).alias("raw_name"))
+    counts = names.where("raw_name is not null").groupBy("league", "raw_name").agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.withColumn("canonical", canonical_name(F.col("raw_name")))
+    commonest = F.min(F.struct((-F.col("rows")).alias("n"), F.col("raw_name").alias("spelling")))
+    chosen = counts.withColumn("best", commonest.over(Window.partitionBy("league", "canonical")))
+    return chosen.select("league", "raw_name", "best.spelling").where("raw_name != spelling")
+
+
+def repair_events(events: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Distinct event rows with one spelling per team, times read in any known layout, and clean incident codes.
+
+    ``spellings`` comes from :func:`team_spellings`.  What cannot be read stays:
+    a time becomes null, an unknown incident keeps its text, and no row is dropped.
+    """
+    code = normalized_code(F.col("incident"))
+    out = events.select(*EVENT_COLUMNS).distinct().withColumns({
+        "event_ts": F.coalesce(*[time_in_layout(F.col("event_time"), layout) for layout in EVENT_TIME_LAYOUTS]),
+        "incident": F.when(counted_code(code), code).otherwise(F.col("incident")),
+    })
+    for side in ("home_team", "away_team"):
+        names = spellings.select("league", F.col("raw_name").alias(side), F.col("spelling").alias("_spelling"))
+        out = out.join(names, ["league", side], "left").withColumn(side, F.coalesce("_spelling", side)).drop("_spelling")
+    return out.select(*["event_ts" if c == "event_time" else c for c in EVENT_COLUMNS])
+
+
 @F.pandas_udf(T.StringType())
 def canonical_name(names):
     """NFC form, trimmed of outer white space, lower-cased."""

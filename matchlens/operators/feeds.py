@@ -81,6 +81,14 @@ def refreshed_events(stored: DataFrame, feed_files: DataFrame) -> DataFrame:
     return kept.select(*EVENT_COLUMNS).unionByName(delivered)
 
 
+def redelivered_matches(stored: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Matches (league, match_id) whose events a delivery adds, changes or removes."""
+    files = feed_files.where(is_match_file(F.col("file_name"))).select("league", F.col("file_name").alias("source_file"))
+    replaced = stored.select("league", "source_file", "match_id").join(files.distinct(), ["league", "source_file"], "left_semi")
+    delivered = delivered_events(feed_files).select("league", "match_id")
+    return replaced.select("league", "match_id").union(delivered).where("match_id is not null").distinct()
+
+
 def feed_file_audit(feed_files: DataFrame, events: DataFrame) -> DataFrame:
     """Per league: files, match files, re-deliveries, odd headers, empty files, data lines."""
     csv = is_match_file(F.col("file_name"))

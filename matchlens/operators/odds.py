@@ -8,11 +8,12 @@ quotes, removes copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions import ntz_as_utc, seconds_between, trim_space
 from matchlens.operators.pricing import probability_of
+from matchlens.operators.running import running_max
 from matchlens.schema import MATCH_KEY
 from matchlens.settings import SAFE_BET_THRESHOLD
 
@@ -30,6 +31,12 @@ def normalize_outcome(outcome: Column) -> Column:
     )
 
 
+def usable_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes with a readable outcome and odds above 1, with the outcome normalized; the match need not be known."""
+    read = quotes.withColumn("outcome", normalize_outcome(F.col("outcome")))
+    return read.where(F.col("outcome").isNotNull() & (F.col("odds") > 1.0)).select(*QUOTE_COLUMNS[:-1])
+
+
 def match_kickoffs(matches: DataFrame) -> DataFrame:
     """Kick-off instant per (league, match_id): the earliest kick-off of its match rows, read as UTC."""
     return matches.groupBy("league", "match_id").agg(ntz_as_utc(F.min("kickoff_ts")).alias("kickoff"))
@@ -60,7 +67,12 @@ def validate_odds(quotes: DataFrame, matches: DataFrame) -> DataFrame:
 
 def valid_quotes(quotes: DataFrame, matches: DataFrame) -> DataFrame:
     """Usable quotes with the outcome normalized (copies not removed)."""
-    checked = _checked(quotes, match_kickoffs(matches))
+    return quotes_before_kickoff(quotes, match_kickoffs(matches))
+
+
+def quotes_before_kickoff(quotes: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """The same for known kick-offs (league, match_id, kickoff)."""
+    checked = _checked(quotes, kickoffs)
     return checked.where(F.col("reason").isNull()).select(
         "quote_id", "bookmaker", "league", "match_id", F.col("_outcome").alias("outcome"), "odds", "quoted_at"
     )
@@ -196,6 +208,44 @@ def safe_bets(compared: DataFrame, threshold: float = SAFE_BET_THRESHOLD) -> Dat
     return out.select(*MATCH_KEY, "bookmaker", "outcome", "rule", "model_p", "model_odds", "book_odds", "edge")
 
 
+def quotes_at_placement(bets: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For every bet, the latest usable quote of its bookmaker, match and outcome when it was placed.
+
+    Bets and quotes are put in one order of time, and each bet takes the
+    greatest quote up to it.  The running maximum works by day, so a match that
+    most quotes are for is spread over tasks.  Adds ``quoted`` (quoted_at,
+    quote_id, odds), null where there was no quote; ties go to the larger id.
+    """
+    offered = usable_quotes(quotes).select(
+        *BOOK_KEY, F.col("quoted_at").alias("_at"), F.lit(0).alias("_kind"),
+        F.struct("quoted_at", "quote_id", "odds").alias("_quote"),
+    )
+    placed = bets.select(*BOOK_KEY, F.col("placed_at").alias("_at"), F.lit(1).alias("_kind"), F.struct("*").alias("_bet"))
+    together = offered.unionByName(placed, allowMissingColumns=True)
+    day = F.date_trunc("day", F.col("_at"))
+    found = running_max(together, BOOK_KEY, [F.col("_at"), F.col("_kind")], day, "_quote", "quoted")
+    return found.where("_kind = 1").select("_bet.*", "quoted")
+
+
+def audit_bet_prices(bets: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every ledger bet beside the price that was quoted when it was placed, with double submissions marked.
+
+    Bets that agree in everything but their id and the time within a second
+    are one submission; all but the smallest id name that one.
+    """
+    same = Window.partitionBy(
+        *[c for c in bets.columns if c not in ("bet_id", "placed_at")], F.date_trunc("second", F.col("placed_at"))
+    )
+    marked = bets.withColumn("_first", F.min("bet_id").over(same))
+    audited = quotes_at_placement(marked, quotes)
+    return audited.select(
+        "bet_id", "account", "placed_at", "odds_taken",
+        F.col("quoted.quote_id").alias("quote_id"), F.col("quoted.quoted_at").alias("quoted_at"),
+        F.col("quoted.odds").alias("quoted_odds"), (F.col("odds_taken") / F.col("quoted.odds") - 1.0).alias("slippage"),
+        F.nullif("_first", "bet_id").alias("double_of"),
+    )
+
+
 def approx_quote_latency(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate delay quantiles per bookmaker over distinct quotes."""
     distinct = quotes.dropDuplicates(["quote_id"])

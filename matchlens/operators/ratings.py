@@ -51,7 +51,8 @@ def _replay_order(order: str) -> list[str]:
     raise ValueError(f"unknown rating order {order!r}; use 'match_id' or 'kickoff'")
 
 
-def _sorted_for_replay(matches: DataFrame, order: str) -> DataFrame:
+def sorted_for_replay(matches: DataFrame, order: str) -> DataFrame:
+    """The columns a replay reads, each league in a partition of its own and in replay order."""
     cols = ["league", "season", "match_id", "home_team", "away_team", "result"]
     if order == ORDER_KICKOFF:
         cols.append("kickoff_ts")
@@ -70,7 +71,7 @@ def league_partitions(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return rows.repartitionById(len(leagues), F.coalesce(number, F.lit(0)).cast("int"))
 
 
-class _LeagueState:
+class LeagueState:
     """Ratings of the teams seen so far in one league."""
 
     def __init__(self, league: str, params: EloParams):
@@ -113,16 +114,29 @@ class _LeagueState:
         return rh, ra
 
 
+    def ratings_if_played(self, season: str, home: str, away: str) -> tuple[float, float]:
+        """Both ratings that a match would start with now; nothing is stored."""
+        look = LeagueState(self.league, self.params)
+        look.ratings, look.season = self.ratings, self.season
+        if season != self.season or home not in self.ratings or away not in self.ratings:
+            look.ratings = dict(self.ratings)
+            if season != self.season:
+                look.start_season(season)
+            look.seed(home)
+            look.seed(away)
+        return look.ratings[home], look.ratings[away]
+
+
 def _replay_matches(params: EloParams):
     """Fold emitting both pre-match and stored post-match ratings per match row."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: _LeagueState | None = None
+        state: LeagueState | None = None
         for b in batches:
             out_seq, out_h, out_a, out_ha, out_aa = [], [], [], [], []
             for lg, ss, home, away, res in zip(b["league"], b["season"], b["home_team"], b["away_team"], b["result"]):
                 if state is None or lg != state.league:
-                    state = _LeagueState(lg, params)
+                    state = LeagueState(lg, params)
                 if ss != state.season:
                     state.start_season(ss)
                 rh, ra = state.play(home, away, res)
@@ -160,7 +174,7 @@ def _replay_states(params: EloParams):
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
-        state: _LeagueState | None = None
+        state: LeagueState | None = None
 
         def close_season(last: bool) -> None:
             if state is None or state.season is None:
@@ -178,7 +192,7 @@ def _replay_states(params: EloParams):
             for lg, ss, home, away, res in zip(b["league"], b["season"], b["home_team"], b["away_team"], b["result"]):
                 if state is None or lg != state.league:
                     close_season(last=True)
-                    state = _LeagueState(lg, params)
+                    state = LeagueState(lg, params)
                 if ss != state.season:
                     close_season(last=False)
                     known = len(state.ratings)
@@ -214,14 +228,14 @@ def _resume_fold(params: EloParams):
     """
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: _LeagueState | None = None
+        state: LeagueState | None = None
         for b in batches:
             out = []
             cols = zip(b["league"], b["season"], b["_part"], b["match_id"], b["home_team"], b["away_team"],
                        b["result"], b["team"], b["rating"])
             for lg, ss, part, mid, home, away, res, team, rating in cols:
                 if state is None or lg != state.league:
-                    state = _LeagueState(lg, params)
+                    state = LeagueState(lg, params)
                 if part == 0:
                     state.ratings[team] = float(rating)
                     state.season = ss
@@ -276,12 +290,12 @@ def replay_ratings(matches: DataFrame, order: str = ORDER_MATCH_ID, params: EloP
     ``home_after``/``away_after`` are the ratings stored for each team after
     the match (for a team playing itself, both are the away write).
     """
-    return _sorted_for_replay(matches, order).mapInPandas(_replay_matches(params), REPLAY_SCHEMA)
+    return sorted_for_replay(matches, order).mapInPandas(_replay_matches(params), REPLAY_SCHEMA)
 
 
 def replay_states(matches: DataFrame, order: str = ORDER_MATCH_ID, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Replay every league and emit its season and final state snapshots."""
-    return _sorted_for_replay(matches, order).mapInPandas(_replay_states(params), STATE_SCHEMA)
+    return sorted_for_replay(matches, order).mapInPandas(_replay_states(params), STATE_SCHEMA)
 
 
 def elo_prematch_ratings(matches: DataFrame, order: str = ORDER_MATCH_ID, params: EloParams = DEFAULT_ELO) -> DataFrame:

@@ -5,12 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.operators import betting as B
+from matchlens.operators import feeds as FD
+from matchlens.operators import learning as L
 from matchlens.operators import odds as O
+from matchlens.operators import pending as PD
+from matchlens.operators.arbitrage import arbitrage_windows
 from matchlens.operators.matches import match_dataset
+from matchlens.operators.ratings import ORDER_KICKOFF, elo_prematch_ratings
+from matchlens.operators.stress import stress_test_accounts
 from matchlens.plans.common import new_run, open_tables, save, save_split, stored_priced
+from matchlens.schema import EVENT_COLUMNS
 from matchlens.settings import SAFE_BET_THRESHOLD
+from matchlens.sources.league_tables import league_table_exists, read_league_table, write_league_table
+from matchlens.workspace import state_folder
 
 
 def validate_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +139,78 @@ def closing_line_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     settled = B.settle_ledger_bets(t.bet_ledger, matches)
     best = O.best_odds(O.closing_odds(t.odds_quotes, matches))
     return B.closing_line_value(settled, best)
+
+
+def price_pending_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price every match that has not started, at the latest odds."""
+    t = open_tables(spark, tables_dir)
+    folder = new_run(spark, "price_pending_matches")
+    summary = save(PD.summarize_events(t.match_events), os.path.join(folder, "summary"))
+    rated = save(
+        PD.rate_pending_matches(PD.played_matches(summary), PD.pending_matches(summary)), os.path.join(folder, "rated")
+    )
+    return PD.price_pending_matches(rated, t.odds_quotes)
+
+
+def backtest_ensemble_bets_job(spark: SparkSession, tables_dir: str, threshold: float = SAFE_BET_THRESHOLD) -> DataFrame:
+    """Bet on the combined predictions of models trained on earlier seasons, and write a report per season."""
+    t = open_tables(spark, tables_dir)
+    folder = new_run(spark, "backtest_ensemble_bets")
+    matches = save(match_dataset(t.match_events), os.path.join(folder, "matches"))
+    features = save(
+        L.match_features(matches, elo_prematch_ratings(matches, ORDER_KICKOFF)), os.path.join(folder, "features")
+    )
+    combined = L.ensemble_predictions(L.fold_predictions(features, os.path.join(folder, "predictions")))
+    best = O.best_odds(O.closing_odds(t.odds_quotes, matches))
+    settled = save(B.bet_on_predictions(combined, best, matches, threshold), os.path.join(folder, "settled_bets"))
+    save(B.season_report(settled), os.path.join(folder, "season_report"))
+    return settled
+
+
+def audit_bet_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger bet beside the price quoted when it was placed."""
+    t = open_tables(spark, tables_dir)
+    return O.audit_bet_prices(t.bet_ledger, t.odds_quotes)
+
+
+def arbitrage_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods before kick-off in which best odds on all outcomes guaranteed a profit."""
+    t = open_tables(spark, tables_dir)
+    folder = new_run(spark, "arbitrage_windows")
+    kickoffs = save(O.match_kickoffs(match_dataset(t.match_events)), os.path.join(folder, "kickoffs"))
+    valid = save(O.quotes_before_kickoff(t.odds_quotes, kickoffs), os.path.join(folder, "valid_quotes"))
+    return arbitrage_windows(valid, kickoffs)
+
+
+def stress_test_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swings of every account's profit and drawdown over random redraws of its bets."""
+    return stress_test_accounts(_settled_ledger(spark, tables_dir, "stress_test_accounts"))
+
+
+def resettle_corrected_bets_job(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Settle anew the bets on re-delivered matches, bring the stored ledger up to date, and return the changes.
+
+    Only matches that a delivery touches are reduced and settled again, once
+    from the old and once from the refreshed events.  ``ledger`` is the stored
+    settled ledger, by default one for these tables in the workspace; the first
+    run writes it whole, and each run replaces the leagues with changed bets.
+    """
+    t = open_tables(spark, tables_dir)
+    folder = new_run(spark, "resettle_corrected_bets")
+    touched = save(FD.redelivered_matches(t.match_events, t.feed_files), os.path.join(folder, "touched_matches"))
+    events = save(t.match_events.join(touched, ["league", "match_id"], "left_semi").select(*EVENT_COLUMNS), os.path.join(folder, "touched_events"))
+    bets = t.bet_ledger.join(touched, ["league", "match_id"], "left_semi")
+    old = save(B.settle_ledger_bets(bets, match_dataset(events)), os.path.join(folder, "old"))
+    new = save(B.settle_ledger_bets(bets, match_dataset(FD.refreshed_events(events, t.feed_files))), os.path.join(folder, "new"))
+    changes = save(B.settlement_changes(old, new), os.path.join(folder, "changes"))
+
+    ledger = ledger or os.path.join(state_folder(spark, "resettle_corrected_bets", tables_dir), "settled_ledger")
+    if not league_table_exists(spark, ledger):
+        write_league_table(B.settle_ledger_bets(t.bet_ledger, match_dataset(t.match_events)), ledger)
+    leagues = [r["league"] for r in changes.select("league").distinct().collect()]
+    if leagues:
+        stored = read_league_table(spark, ledger).where(F.col("league").isin(leagues))
+        corrected = new.join(changes.select("bet_id"), "bet_id", "left_semi")
+        kept = stored.join(changes.select("bet_id"), "bet_id", "left_anti")
+        write_league_table(kept.unionByName(corrected), ledger, leagues)
+    return changes

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import ratings as R
 from matchlens.operators.matches import match_dataset
+from matchlens.operators.tuning import tune_rating_parameters
 from matchlens.plans.common import new_run, open_tables, save
 
 
@@ -68,3 +69,8 @@ def rating_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rating_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_rating_quantiles(R.elo_prematch_ratings(_matches(spark, tables_dir)))
+
+
+def tune_rating_parameters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score 125 settings of the rating model per league and choose the best of each."""
+    return tune_rating_parameters(_matches(spark, tables_dir))

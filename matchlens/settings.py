@@ -48,6 +48,15 @@ STANDARD_HEADER = ",".join(header for header, _, _ in FEED_COLUMNS)
 # Text layout of an event time: month-first wall clock, no zone.
 EVENT_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
+# Layouts that event times are written in, in the order in which repairs try them.
+EVENT_TIME_LAYOUTS: tuple[str, ...] = (
+    EVENT_TIME_FORMAT,
+    "dd/MM/yyyy HH:mm:ss",
+    "MM/dd/yyyy HH:mm",
+    "MM-dd-yyyy HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss",
+)
+
 OUTCOMES: tuple[str, ...] = ("H", "D", "A")
 
 
