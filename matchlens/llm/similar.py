@@ -1,11 +1,10 @@
 """Texts with a high Jaccard similarity of their shingle sets, found by MinHash.
 
 The search has three steps.  Banding puts texts with equal groups of hash
-minima into one bucket and links each to the bucket's first text, so a bucket
-of n texts gives n - 1 links however large it is.  A link whose signatures
-disagree too much is dropped.  The linked texts form families, and inside a
-family similarities are computed exactly, on whole shingle sets.  Two similar
-texts need not meet in a bucket: being linked with the same family is enough.
+minima into one bucket and links each to the bucket's first text and to the one
+before, so links grow in proportion to a bucket.  A link whose signatures
+disagree too much is dropped.  The linked texts form families, and texts of a
+family that share a bucket are compared exactly, on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from matchlens.llm.tables import broadcast_if_small, stored
 from matchlens.session import ship_package
 
 #: Shingles that one task compares at a time; a larger family is dealt out in parts.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -53,13 +52,13 @@ class Similarity:
         parts = [kernels.minima(h, rows, self.multipliers) for _, _, h, rows in self.shingles(texts, self.size)]
         return np.concatenate(parts) if parts else np.zeros((0, self.bands * self.rows), np.uint32)
 
-    def sets_and_signatures(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        """Both for texts that are held together, hashed once."""
-        sets, parts = [], [np.zeros((0, self.bands * self.rows), np.uint32)]
+    def shingles_and_signatures(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """Both for texts that are held together, hashed once; shingles come as they stand in the text."""
+        shingles, parts = [], [np.zeros((0, self.bands * self.rows), np.uint32)]
         for lo, hi, hashes, rows in self.shingles(texts, self.size):
-            sets += [np.unique(hashes[rows[i] : rows[i + 1]]) for i in range(hi - lo)]
+            shingles += [hashes[rows[i] : rows[i + 1]] for i in range(hi - lo)]
             parts.append(kernels.minima(hashes, rows, self.multipliers))
-        return sets, np.concatenate(parts)
+        return shingles, np.concatenate(parts)
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The shingle set of every text, sorted."""
@@ -86,13 +85,14 @@ class Similarity:
 
 
 def bucket_links(buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (a, b) of ``buckets`` (band, id, sketch) from every text to its bucket's first one."""
-    first = Window.partitionBy("band").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = buckets.select("id", "sketch", F.first(F.struct("id", "sketch")).over(first).alias("first"))
-    return linked.where(
-        (F.col("id") != F.col("first.id"))
-        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("first.sketch"))) <= similarity.most_differing_bits)
-    ).select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+    """Links (a, b) of ``buckets`` (band, id, sketch) from every text to the first one of its bucket and the one before."""
+    order = Window.partitionBy("band").orderBy("id")
+    text, so_far = F.struct("id", "sketch"), order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    others = F.array_distinct(F.array(F.first(text).over(so_far), F.lag(text).over(order)))
+    linked = buckets.select("id", "sketch", others.alias("others")).where(F.col("others")[0]["id"] != F.col("id"))
+    return linked.select("id", "sketch", F.explode("others").alias("other")).where(
+        F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= similarity.most_differing_bits
+    ).select(F.col("id").alias("a"), F.col("other.id").alias("b"))
 
 
 def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarity, job: str) -> DataFrame:
@@ -124,11 +124,7 @@ def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarit
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             ids, blocks = np.asarray(table["id"]), np.asarray(table["block"])
-            sets, signatures = similarity.sets_and_signatures(table["text"])
-            cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
-            roots = np.concatenate(
-                [lo + link_similar(sets[lo:hi], signatures[lo:hi], similarity.percent) for lo, hi in zip(cuts, cuts[1:], strict=False)]
-            )
+            roots = link_similar(blocks, *similarity.shingles_and_signatures(table["text"]), similarity)
             linked = roots != np.arange(len(roots))
             yield pa.record_batch({"a": ids[linked], "b": ids[roots[linked]]})
 
@@ -163,39 +159,61 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def link_similar(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> np.ndarray:
-    """For every text, the position of one text that it is connected with through similar pairs.
+def common_count(a: np.ndarray, b: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets."""
+    if len(a) > len(b):
+        a, b = b, a
+    return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
 
-    Searches breadth first: each text reached is compared with those not
-    reached yet, first by signature, then on the full sets, so texts that are
-    already connected are not compared again.
+
+def link_similar(groups: np.ndarray, shingles: list[np.ndarray], signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """For every text, the position of one text of its group that it is connected with through similar pairs.
+
+    Compares texts that share a bucket, neighbours first, then ever more distant
+    ones.  Texts that are connected already are not compared again, so a bucket
+    of many copies is settled in a few turns.  Signatures come first, and only
+    pairs that seem alike are compared on their full sets.
     """
-    sizes = np.array([len(s) for s in sets])
-    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
-    marked = np.zeros(int(sizes.sum()) + 1, dtype=bool)
-    share = percent / 100
+    roots, sizes = np.arange(len(shingles)), np.array([len(s) for s in shingles])
+    share = similarity.percent / 100
     # Four standard deviations of the estimate below the threshold.
     least = share - 4 * np.sqrt(share * (1 - share) / signatures.shape[1])
-
-    roots = np.arange(len(sets))
-    left = np.flatnonzero(sizes > 0)
-    while len(left):
-        root, left = left[0], left[1:]
-        reached = [root]
-        while reached and len(left):
-            at = reached.pop()
-            alike = (signatures[left] == signatures[at]).mean(axis=1) >= least
-            alike &= np.minimum(sizes[left], sizes[at]) * 100 >= percent * np.maximum(sizes[left], sizes[at])
-            if not alike.any():
-                continue
-            marked[numbers[at]] = True
-            found = np.zeros(len(left), dtype=bool)
-            for i in np.flatnonzero(alike):
-                common = int(np.count_nonzero(marked[numbers[left[i]]]))
-                found[i] = 100 * common >= percent * (sizes[left[i]] + sizes[at] - common)
-            marked[numbers[at]] = False
-            roots[left[found]] = root
-            reached.extend(left[found])
-            left = left[~found]
+    sets: dict[int, np.ndarray] = {}
+    compared: set[tuple[int, int]] = set()
+
+    def set_of(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = np.unique(shingles[i])
+        return sets[i]
+
+    def root_of(i: int) -> int:
+        while roots[i] != i:
+            i = int(roots[i])
+        return i
+
+    keys = similarity.band_keys(signatures) ^ kernels.mix(groups.view(np.uint64))[:, None]
+    for key in keys.T:
+        order, lag = np.argsort(key, kind="stable"), 1
+        order = order[sizes[order] > 0]
+        while len(order) > lag:
+            starts = np.flatnonzero(np.concatenate([[True], key[order[1:]] != key[order[:-1]]]))
+            counts = np.diff(np.append(starts, len(order)))
+            found = roots[order]
+            still_apart = np.minimum.reduceat(found, starts) != np.maximum.reduceat(found, starts)
+            order = order[np.repeat((counts > lag) & still_apart, counts)]
+            later, earlier = order[lag:], order[:-lag]
+            near = (key[later] == key[earlier]) & (roots[later] != roots[earlier])
+            later, earlier = later[near], earlier[near]
+            alike = (signatures[later] == signatures[earlier]).mean(axis=1) >= least
+            for i, j in zip(later[alike].tolist(), earlier[alike].tolist(), strict=True):
+                a, b = root_of(i), root_of(j)
+                if a == b or (i, j) in compared or (j, i) in compared:
+                    continue
+                compared.add((i, j))
+                common = common_count(set_of(i), set_of(j))
+                if 100 * common >= similarity.percent * (len(sets[i]) + len(sets[j]) - common):
+                    roots[max(a, b)] = min(a, b)
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            lag += 1
     return roots

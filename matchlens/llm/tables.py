@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -69,3 +70,22 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     row = df.select(F.struct("*").alias("row"))
     size = row.agg(F.sum(value_bytes(F.col("row"), row.schema["row"].dataType).cast("long"))).first()[0] or 0
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that takes many times the memory of its text."""
+    for batch in batches:
+        for lo in range(0, len(batch), rows):
+            yield batch.slice(lo, rows)
+
+
+def without_repeated_rows(documents: DataFrame, job: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of those that share both id and text; only texts that occur so are shuffled."""
+    key = [F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text")]
+    counts = documents.where(F.col(id_col).isNotNull()).groupBy(*key).count()
+    repeated = stored(counts.where("count > 1").select("_id").distinct(), job)
+    if repeated.isEmpty():
+        return documents
+    same_id = documents[id_col] == F.col("_id")
+    once = documents.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col])
+    return documents.join(repeated, same_id, "left_anti").union(once)
