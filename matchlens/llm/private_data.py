@@ -83,14 +83,29 @@ def contexts(text: str) -> Iterator[tuple[str, str, int]]:
             yield f"{kind}:{value}", term, around
 
 
+def distinct_words(text: str = "text") -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
 def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which of ``terms`` (term) each document (id, text) holds: (id, term)."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    return documents.select("id", F.explode(words).alias("word")).join(
+    """Which of ``terms`` (term), all of them rare, each document (id, text) holds: (id, term)."""
+    return documents.select("id", F.explode(distinct_words()).alias("word")).join(
         broadcast_if_small(terms), F.col("word") == F.col("term")
     ).select("id", "term")
 
 
+def texts_per_word(documents: DataFrame) -> DataFrame:
+    """In how many different texts (id: hash, text) every word stands: (word, n).
+
+    A text that occurs k times counts as one k-th each time.
+    """
+    copies = documents.groupBy(F.col("id").alias("copied")).agg(F.count("*").alias("times")).where("times > 1")
+    counted = documents.join(broadcast_if_small(stored(copies, JOB)), F.col("id") == F.col("copied"), "left")
+    share = F.lit(1.0) / F.coalesce("times", F.lit(1))
+    words = counted.select(share.alias("share"), F.explode(distinct_words()).alias("word"))
+    return words.groupBy("word").agg(F.round(F.sum("share")).alias("n"))
+
+
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """Terms that give a personal value away: (term, value, probability).
 
@@ -117,10 +132,11 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
         .where(F.col("contexts") >= LEAST_CONTEXTS),
         JOB,
     )
-    held = document_terms(documents, near.select("term").distinct()).groupBy(F.col("term").alias("held")).agg(F.count_distinct("id").alias("n"))
+    # Counted for all words first: common ones stand near many values, and joining their places would multiply rows.
+    held = texts_per_word(documents)
     elsewhere = F.greatest(F.col("n") - F.col("together"), F.lit(0))
     return (
-        near.join(held, F.col("term") == F.col("held"))
+        near.join(held, F.col("term") == F.col("word"))
         .select("term", "value", (F.col("contexts") / (F.col("contexts") + elsewhere)).alias("probability"))
         .where(F.col("probability") >= DISCLOSURE)
     )
