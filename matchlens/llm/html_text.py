@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -26,39 +26,84 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q ruby rb rp rt s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
+#: Elements whose start ends an open one of these kinds, and the element that such an end never leaves.
+ENDS_SIBLING = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)), "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)),
+}
 #: Elements that hold what surrounds an article.
 SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
-#: Words in a class or id that mark surroundings.
+#: Names in a class, id or role that mark surroundings.
 SURROUNDING_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: The ones that stay surroundings even if an article stands in them.
+COMMENT_NAMES = frozenset("comment comments replies reply respond".split())
+#: A name followed by one of these words names the same thing, as in "comment-list".
+HOLDERS = frozenset("area bar block body box buttons container content form inner item items links list section slot unit wrap wrapper".split())
+#: A name after one of these words tells about a page's state, as in "no-sidebar".
+STATES = frozenset("has hide is no not show with without".split())
+#: Elements that text of an article stands in.
+PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 
 # The classifier's log-odds that a block is content.
-IN_ARTICLE, IN_SURROUNDINGS, MOSTLY_LINKS, LONG_TEXT, SHORT_TEXT = 4.0, -12.0, -3.0, 2.0, -1.0
+IN_ARTICLE, IN_SURROUNDINGS, MOSTLY_LINKS, LONG_TEXT, SHORT_TEXT, IN_PROSE = 4.0, -12.0, -3.0, 2.0, -1.0, 1.5
 LONG_CHARACTERS = 80
 #: Cost of labelling two neighbouring blocks differently, divided by their distance in the document tree.
 SMOOTHNESS = 2.0
 
 
+def surrounding_name(name: str) -> str | None:
+    """The surroundings that one class, id or role stands for."""
+    words = re.findall(r"[a-z]+", name)
+    if not words or words[0] in STATES:
+        return None
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return words[-1] if words[-1] in SURROUNDING_NAMES else None
+
+
 @dataclass
 class Block:
+    """A block of text; ``above`` is the depth of the deepest element that it shares with the block before."""
+
     text: str
-    path: tuple[int, ...]
+    element: int
+    parent: int
+    depth: int
+    above: int
     log_odds: float
 
 
+@dataclass
+class Element:
+    tag: str
+    number: int
+    depth: int
+    #: Whether the element or one around it is surroundings, and whether those hold comments.
+    around: bool
+    comments: bool
+
+
 class PageParser(HTMLParser):
     """Cuts a page into blocks of text and scores each by its place, links and length."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        #: Open elements: tag, number, whether it starts surroundings.
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[Element] = [Element("", 0, 0, False, False)]
+        self.tags: Counter[str] = Counter()
+        #: Open elements whose text is not shown.
+        self.silent = 0
         self.parts: list[str] = []
-        self.linked = self.count = 0
+        self.linked = self.count = self.above = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -67,16 +112,24 @@ class PageParser(HTMLParser):
             self.end_block()
         if tag == "br":
             self.parts.append(" ")
+        if tag in ENDS_PARAGRAPH and self.tags["p"]:
+            self.handle_endtag("p")
+        if tag in ENDS_SIBLING:
+            self.end_sibling(*ENDS_SIBLING[tag])
         if tag in VOID:
             return
-        if tag == "p" and any(t == "p" for t, _, _ in self.open):
-            self.handle_endtag("p")
         self.count += 1
-        tags = {t for t, _, _ in self.open}
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        page_header = tag == "header" and not tags & {"article", "main"}
-        around = tag not in ("html", "body", "article", "main") and bool(named & SURROUNDING_NAMES)
-        self.open.append((tag, self.count, tag in SURROUNDINGS or page_header or around))
+        names = {surrounding_name(n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+        outer, in_article = self.open[-1], self.tags["article"] + self.tags["main"] > 0
+        comments = outer.comments or bool(names & COMMENT_NAMES)
+        if tag in ("article", "main") and not in_article:
+            around = comments
+        else:
+            own = tag in SURROUNDINGS or (tag == "header" and not in_article) or (tag not in ("html", "body", "main") and names != {None} and bool(names))
+            around = outer.around or own
+        self.open.append(Element(tag, self.count, outer.depth + (tag not in INLINE), around, comments))
+        self.tags[tag] += 1
+        self.silent += tag in SILENT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,49 +139,65 @@ class PageParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        while self.tags[tag]:
+            closed = self.open.pop()
+            self.tags[closed.tag] -= 1
+            self.silent -= closed.tag in SILENT
+            self.above = min(self.above, self.open[-1].depth)
+            if closed.tag == tag:
                 return
 
+    def end_sibling(self, tags: tuple[str, ...], holders: tuple[str, ...]) -> None:
+        """Close an open element of ``tags`` that has no end tag, unless it stands outside the nearest of ``holders``."""
+        if any(self.tags[t] for t in tags):
+            for element in reversed(self.open):
+                if element.tag in holders:
+                    return
+                if element.tag in tags:
+                    self.handle_endtag(element.tag)
+                    return
+
     def end_head(self) -> None:
-        if self.open and self.open[-1][0] == "head":
+        if self.open[-1].tag == "head":
             self.handle_endtag("head")
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
-        tags = {t for t, _, _ in self.open}
-        if not tags & SILENT:
+        if not self.silent:
             self.parts.append(data)
-            self.linked += len(data.strip()) if "a" in tags else 0
+            self.linked += len(data.strip()) if self.tags["a"] else 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tags = {t for t, _, _ in self.open}
-            score = IN_ARTICLE if tags & {"article", "main"} else 0.0
-            score += IN_SURROUNDINGS if any(around for _, _, around in self.open) else 0.0
+            at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag not in INLINE)
+            element = self.open[at]
+            score = IN_ARTICLE if self.tags["article"] or self.tags["main"] else 0.0
+            score += IN_SURROUNDINGS if self.open[-1].around else 0.0
             score += MOSTLY_LINKS if 2 * self.linked > len(text) else 0.0
             score += LONG_TEXT if len(text) >= LONG_CHARACTERS else SHORT_TEXT
-            self.blocks.append(Block(text, tuple(n for t, n, _ in self.open if t not in INLINE), score))
+            score += IN_PROSE if element.tag in PROSE else 0.0
+            parent = next((e.number for e in reversed(self.open[:at]) if e.tag not in INLINE), -1)
+            self.blocks.append(Block(text, element.number, parent, element.depth, self.above, score))
+            self.above = element.depth
         self.parts, self.linked = [], 0
 
 
-def tree_distance(a: tuple[int, ...], b: tuple[int, ...]) -> int:
-    """Steps between two elements given by their paths from the root; at least one."""
-    common = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    return max(1, len(a) + len(b) - 2 * common)
-
-
 def smoothness_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
-    """Edges between blocks that follow each other, and between next blocks under one parent."""
+    """Edges between blocks that follow each other, and between next blocks under one parent.
+
+    An edge weighs less, the more steps lie between its blocks in the document tree.
+    """
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[:-1]
-        for j in {i - 1, last.get(parent, i - 1)} - {-1}:
-            edges.append((j, i, SMOOTHNESS / tree_distance(blocks[j].path, block.path)))
-        last[parent] = i
+        if i:
+            steps = blocks[i - 1].depth + block.depth - 2 * min(block.above, block.depth)
+            edges.append((i - 1, i, SMOOTHNESS / max(1, steps)))
+        sibling = last.get(block.parent, i - 1)
+        if sibling != i - 1:
+            edges.append((sibling, i, SMOOTHNESS / (1 if blocks[sibling].element == block.element else 2)))
+        last[block.parent] = i
     return edges
 
 
@@ -136,37 +205,43 @@ def minimum_cut(log_odds: list[float], edges: list[tuple[int, int, float]]) -> l
     """Labels (True: content) of least cost: log-odds given up, plus the edges between unlike labels.
 
     Positive log-odds are capacities from the source, negative ones to the
-    sink.  Flow goes along shortest paths until the sink is cut off; content is
-    what the source still reaches.
+    sink.  The flow of each block from the source goes along shortest paths to
+    blocks that still have room to the sink.  Once a block finds none, all it
+    reached is cut off from the sink and is content.
     """
     excess = list(log_odds)
     room: list[dict[int, float]] = [{} for _ in excess]
     for a, b, w in edges:
         room[a][b] = room[a].get(b, 0.0) + w
         room[b][a] = room[b].get(a, 0.0) + w
-    while True:
-        came = {i: i for i, e in enumerate(excess) if e > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            at = queue.popleft()
-            for to, free in room[at].items():
-                if free > 1e-9 and to not in came:
-                    came[to] = at
-                    if excess[to] < -1e-9:
-                        end = to
-                        break
-                    queue.append(to)
-        if end is None:
-            return [i in came for i in range(len(excess))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-excess[end], excess[path[-1]], *(room[a][b] for b, a in zip(path, path[1:], strict=False)))
-        excess[end] += flow
-        excess[path[-1]] -= flow
-        for b, a in zip(path, path[1:], strict=False):
-            room[a][b] -= flow
-            room[b][a] += flow
+    content = [False] * len(excess)
+    for source in range(len(excess)):
+        while excess[source] > 1e-9 and not content[source]:
+            came, queue, end = {source: source}, deque([source]), None
+            while queue and end is None:
+                at = queue.popleft()
+                for to, free in room[at].items():
+                    if free > 1e-9 and to not in came and not content[to]:
+                        came[to] = at
+                        if excess[to] < -1e-9:
+                            end = to
+                            break
+                        queue.append(to)
+            if end is None:
+                for i in came:
+                    content[i] = True
+                break
+            path = [end]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            steps = list(zip(path, path[1:], strict=False))
+            flow = min(-excess[end], excess[source], *(room[a][b] for b, a in steps))
+            excess[end] += flow
+            excess[source] -= flow
+            for b, a in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
 
 
 def main_text(html: str | None) -> str:

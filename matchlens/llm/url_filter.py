@@ -27,8 +27,12 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Words in a host's name that put the host on the block list.
-BLOCKED_NAMES = ["casino", "pills", "spam"]
+#: Hosts that are blocked with all their subdomains where no rule fits.  These are names of example
+#: domains; a real list of any length is passed as a table.
+BLOCKED_HOSTS = ["casino.example", "casino.example.com", "pills.example", "pills.example.net", "spam.example", "spam.example.org"]
+
+
+ADDED = ["host", "path", "rule", "verdict"]
 
 
 def probes(hashes: np.ndarray, level: int, words: int) -> np.ndarray:
@@ -112,12 +116,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
-def rule_keys(lengths: list[int]) -> Column:
+def rule_keys(lengths: list[int], most_labels: int) -> Column:
     """Keys under which a rule for this ``host`` and ``path`` may be listed, longest first.
 
-    A key is the host or a domain above it, and a beginning of the path of one of ``lengths``.
+    A key is the host or a domain above it of ``most_labels`` labels at most,
+    as many as the longest listed host has, and a beginning of the path of one
+    of ``lengths``.
     """
-    labels = F.split("host", r"\.")
+    # The last labels are cut off first: a host may have thousands.
+    tail = F.substring_index("host", ".", -most_labels)
+    labels = F.split(tail, r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
@@ -135,14 +143,17 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     filter cascade, which then tells without a join, and without error, which
     of a URL's keys are listed.
 
-    Adds host, path, rule (null if none fits) and verdict.  A null URL, or one
-    without ``://``, has no host and is allowed.
+    Adds host, path, rule (null if none fits) and verdict, in the place of
+    columns of these names.  A null URL, or one without ``://``, has no host and
+    is allowed.
     """
     # The key without a path is the one that hosts are listed under.
     lengths = sorted({len(rule) - rule.index("/") for rule in rules} | {0})
     host, path = host_and_path(F.col(f"row.{url_col}"))
     rows = pages.select(F.struct("*").alias("row")).select("row", host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("keys", rule_keys(lengths))
+    most_labels = blocked_hosts.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    most_labels = max(most_labels, *(rule.split("/")[0].count(".") + 1 for rule in rules))
+    rows = rows.withColumn("keys", rule_keys(lengths, most_labels))
     listed = blocked_hosts.where("host != ''").select(F.col("host").alias("key"), F.lit(True).alias("listed"))
     seen = rows.select(F.explode("keys").alias("key")).distinct().select("key", F.lit(False).alias("listed"))
     ruled = pages.sparkSession.createDataFrame([(rule, True) for rule in rules], "key string, listed boolean")
@@ -163,12 +174,11 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
         .withColumn("fits", fits)
         .withColumn("rule", F.get(known, F.lit(0)))
         .withColumn("verdict", F.coalesce(verdict, F.when(F.size("fits") > 0, "block").otherwise("allow")))
-        .select("row.*", "host", "path", "rule", "verdict")
+        .select(*[F.col("row")[c].alias(c) for c in pages.columns if c not in ADDED], *ADDED)
     )
 
 
 def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on the URL of every page, by rules and by a list of hosts with blocked names."""
+    """Verdict on the URL of every page, by rules and by the list of blocked hosts."""
     pages = read_corpus_table(spark, tables_dir, "pages").select("page_id", "url")
-    hosts = pages.select(host_and_path(F.col("url"))[0].alias("host")).distinct()
-    return filter_urls(pages, RULES, hosts.where(F.col("host").rlike("|".join(BLOCKED_NAMES)))).drop("url")
+    return filter_urls(pages, RULES, spark.createDataFrame([(h,) for h in BLOCKED_HOSTS], "host string")).drop("url")

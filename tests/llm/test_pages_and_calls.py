@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from itertools import product
 
+import pytest
 from matchlens.llm.components import connected_components
 from matchlens.llm.html_text import extract_main_text, main_text, minimum_cut
 from matchlens.llm.tool_calls import link_tool_calls
@@ -44,6 +46,36 @@ def test_head_may_lack_its_end_tag():
     assert main_text(head + long) == long
 
 
+ARTICLE = "<article><h1>Head</h1><p>Text.</p></article>"
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class='site no-sidebar'>{ARTICLE}</div>", "Head\nText."),
+    (f"<form>{ARTICLE}<input></form>", "Head\nText."),
+    ("<article><section class='social-policy'><p>Policy.</p></section></article>", "Policy."),
+    ("<article><p class='notice'>N<h2>Next</h2><p>Text.</article>", "Next\nText."),
+    ("<article><ul><li>a<li class='ad'>b<li>c</ul></article>", "a\nc"),
+    ("<nav><a>x</a></nav><div><h1>Short</h1><p>One.</p><p>Two.</p></div><footer><p>f</p></footer>", "Short\nOne.\nTwo."),
+    (f"{ARTICLE}<section id='comments'><article><p>A reader's view.</p></article></section>", "Head\nText."),
+    (f"{ARTICLE}<ol class='comment-list'><li>A reader's view.</ol>", "Head\nText."),
+])
+def test_surroundings_end_where_the_article_starts(page, text):
+    assert main_text(page) == text
+
+
+def test_long_pages_take_time_in_proportion():
+    start = time.monotonic()
+    assert main_text("<article><ul>" + "<li>item" * 50_000 + "</ul></article>").count("item") == 50_000
+    assert time.monotonic() - start < 30
+
+
+def test_host_with_very_many_labels_gets_its_verdict(spark):
+    host = "a." * 20_000
+    pages = spark.createDataFrame([(f"http://{host}bad.net/x", "own"), (f"http://{host}good.net/x", "own")], "url string, host string")
+    found = filter_urls(pages, RULES, spark.createDataFrame([("bad.net",)], "host string")).collect()
+    assert sorted((r.host[-8:], r.verdict) for r in found) == [(".bad.net", "block"), ("good.net", "allow")]
+
+
 def test_longest_rule_then_host_list(spark):
     urls = {
         "https://a.Example.org/es/1?x": ("example.org/es/", "block"), "http://example.org/en/2": ("org/", "allow"),
