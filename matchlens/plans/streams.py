@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators.matches import match_dataset
 from matchlens.operators.odds import match_kickoffs
-from matchlens.plans.common import new_run, open_tables, save
+from matchlens.plans.common import open_tables
 from matchlens.schema import TABLE_SCHEMAS
 from matchlens.sources.tables import table_path
 from matchlens.streaming import jobs as S
@@ -57,12 +57,11 @@ def stream_match_stats_job(
 def stream_closing_odds_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:
+    """Log the quotes that arrived, and read the closing odds of all matches known by now from the log."""
     t = open_tables(spark, tables_dir)
-    output, checkpoint = _folders(spark, "stream_closing_odds", state, source or tables_dir)
-    # Stored once, as every batch joins them.
-    kickoffs = save(match_kickoffs(match_dataset(t.match_events)), os.path.join(new_run(spark, "kickoffs"), "matches"))
-    S.run_closing_odds(read_table_stream(spark, tables_dir, "odds_quotes", source), kickoffs, output, checkpoint)
-    return S.current_closing_odds(spark, output)
+    output, checkpoint = _folders(spark, "quote_log", state, source or tables_dir)
+    S.run_quote_log(read_table_stream(spark, tables_dir, "odds_quotes", source), output, checkpoint)
+    return S.current_closing_odds(spark, output, match_kickoffs(match_dataset(t.match_events)))
 
 
 def stream_feed_ingest_job(

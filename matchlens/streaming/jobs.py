@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchlens.functions import stat_counters
 from matchlens.operators.events import keyed_events
 from matchlens.operators.matches import match_result
-from matchlens.operators.odds import BOOK_KEY, normalize_outcome
+from matchlens.operators.odds import closing_odds_from_valid, usable_quotes
 from matchlens.operators.ratings import resume_replay
 from matchlens.schema import LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from matchlens.settings import DEFAULT_ELO, EloParams
@@ -61,37 +61,23 @@ def current_matches(spark: SparkSession, output: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- closing odds
-def run_closing_odds(quotes_stream: DataFrame, kickoffs: DataFrame, output: str, checkpoint: str) -> None:
-    """Track each bookmaker's latest valid pre-kick-off price.
+def run_quote_log(quotes_stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Store every usable quote as it arrives, whether or not its match is known yet.
 
-    ``kickoffs`` (league, match_id, kickoff) is a static table joined to the
-    stream.  The state per price key is a max over (quoted_at, quote_id), so
-    a repeated quote changes nothing and a late quote wins only if later.
+    Which quote was a bookmaker's last one before kick-off can only be told once
+    the match's events are there, and those come after the quotes.
     """
-    valid = (
-        quotes_stream.withColumn("outcome", normalize_outcome(F.col("outcome")))
-        .where(F.col("outcome").isNotNull() & F.col("odds").isNotNull() & (F.col("odds") > 1.0))
-        .join(kickoffs, ["league", "match_id"])
-        .where(F.col("quoted_at") <= F.col("kickoff"))
-    )
-    agg = valid.groupBy(*BOOK_KEY).agg(F.max(F.struct("quoted_at", "quote_id", "odds")).alias("_q"))
-    changes = os.path.join(output, "changes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            *BOOK_KEY,
-            F.col("_q.odds").alias("book_odds"),
-            F.col("_q.quoted_at").alias("quoted_at"),
-            F.col("_q.quote_id").alias("quote_id"),
-        )
-        write_batch(out, changes, batch_id)
+        write_batch(batch, os.path.join(output, "quotes"), batch_id)
 
-    run_until_done(_start(agg, checkpoint, sink))
+    run_until_done(_start(usable_quotes(quotes_stream), checkpoint, sink, output_mode="append"))
 
 
-def current_closing_odds(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changes(spark, os.path.join(output, "changes"))
-    return latest_per_key(changes, BOOK_KEY).select(*BOOK_KEY, "book_odds", "quoted_at", "quote_id")
+def current_closing_odds(spark: SparkSession, output: str, kickoffs: DataFrame) -> DataFrame:
+    """Each bookmaker's last stored quote until kick-off, for the matches in ``kickoffs`` (league, match_id, kickoff)."""
+    quotes = read_changes(spark, os.path.join(output, "quotes")).join(kickoffs, ["league", "match_id"])
+    return closing_odds_from_valid(quotes.where(F.col("quoted_at") <= F.col("kickoff")))
 
 
 # ----------------------------------------------------------------- feed ingest

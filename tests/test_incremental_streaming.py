@@ -97,10 +97,13 @@ def test_rating_stream_revises_later_ratings(spark, scratch_dir):
 def test_closing_odds_stream_equals_batch(spark, scratch_dir):
     t, slices, src = _arrivals(spark, scratch_dir, "odds_quotes", "received_at", parts=3)
     tables = os.path.join(scratch_dir, "tables")
-    _write_tables(tables, match_events=t.match_events)
+    # Half of the matches are played after their quotes were read.
+    _write_tables(tables, match_events=t.match_events.where("match_id % 2 = 0"))
     state = os.path.join(scratch_dir, "odds_state")
     slices[0].write.parquet(os.path.join(src, "part0"))
     stream_closing_odds_job(spark, tables, state=state, source=os.path.join(src, "*"))
+    tables = os.path.join(scratch_dir, "later_tables")
+    _write_tables(tables, match_events=t.match_events)
     for i, part in enumerate(slices[1:], start=1):
         part.write.parquet(os.path.join(src, f"part{i}"))
     result = stream_closing_odds_job(spark, tables, state=state, source=os.path.join(src, "*"))

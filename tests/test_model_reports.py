@@ -26,7 +26,9 @@ def inputs(spark):
     priced = P.price_matches(attach_ratings(m, elo_prematch_ratings(m))).cache()
     closing = O.closing_odds(t.odds_quotes, m).cache()
     compared = O.compare_odds_detail(priced, closing).cache()
-    return priced, closing, compared
+    yield priced, closing, compared
+    for df in (compared, closing, priced, m):
+        df.unpersist()
 
 
 def _pred(df):

@@ -22,8 +22,8 @@ from matchlens.settings import COUNTED_CODES, EloParams
 from matchlens.sources.league_tables import read_league_table
 from matchlens.sources.tables import Tables
 
-from tests.conftest import data_dir
-from tests.helpers import assert_same_rows, job
+from conftest import data_dir
+from helpers import assert_same_rows, job
 
 TABLES = "sf0.01"
 
