@@ -14,7 +14,7 @@ from matchlens.llm.decontamination import drop_contaminated
 from matchlens.llm.line_dedup import drop_repeated_lines
 from matchlens.llm.near_dedup import drop_near_duplicates
 from matchlens.llm.packing import pack_documents, tokenizer_files
-from matchlens.llm.quality import drop_low_quality
+from matchlens.llm.quality import LEAST_WORDS, drop_low_quality
 from matchlens.llm.tables import read_corpus_table, stored
 
 
@@ -24,8 +24,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one line of every group of similar lines, and drop documents that lose their last word by it."""
-    kept = drop_repeated_lines(docs).where("removed_lines = 0 or text rlike '[^\\\\x09-\\\\x0D ]'")
+    """Keep one line of every group of similar lines, and drop documents with too few words left for the quality rules."""
+    kept = drop_repeated_lines(docs, count_col=None)
+    kept = kept.where(F.regexp_count("text", F.lit(r"[^\x09-\x0D ]+")) >= LEAST_WORDS)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)

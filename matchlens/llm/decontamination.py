@@ -150,11 +150,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that share no run of ten words, and no whole item of six to nine, with the benchmark.
 
     Items of fewer words are too common as phrases to drop a document for.
-    Rows without an id stay.
+    Rows without an id stay; rows that share an id stay or go together.
     """
     overlap = benchmark_overlap(documents.where("doc_id is not null"), benchmark, least_words=LEAST_ITEM_WORDS)
-    hit = overlap.where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
-    return documents.join(hit, documents["doc_id"] == F.col("hit_id"), "left_anti")
+    hit = stored(overlap.where(F.size("hits") > 0).select("doc_id").distinct(), JOB)
+    return documents.join(broadcast_if_small(hit), documents["doc_id"] == hit["doc_id"], "left_anti")
 
 
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

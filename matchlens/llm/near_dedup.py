@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm import kernels
 from matchlens.llm.similar import Similarity, bucket_links, similar_components
-from matchlens.llm.tables import read_corpus_table, stored
+from matchlens.llm.tables import broadcast_if_small, read_corpus_table, stored, without_repeated_rows
 from matchlens.session import ship_package
 
 JOB = "near_duplicates"
@@ -75,10 +75,13 @@ def near_duplicate_components(
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Documents without an id, or whose text has no words, are kept.
+    Documents without an id, or whose text has no words, are kept.  Of rows
+    that share both id and text, one stays; rows that share only an id stay or
+    go together.
     """
-    dropped = near_duplicate_components(documents).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == F.col("dropped_id"), "left_anti")
+    documents = without_repeated_rows(documents, JOB)
+    dropped = stored(near_duplicate_components(documents).where("not kept").select("doc_id").distinct(), JOB)
+    return documents.join(broadcast_if_small(dropped), documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from matchlens.llm.tables import broadcast_if_small, read_corpus_table, stored
 
 JOB = "quality"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: A text with fewer words is rejected outright.
+LEAST_WORDS = 20
 #: Words that stand in a window of this many words found twice in a text count as repeated.
 WINDOW = 8
 GOOD, BAD, ABSTAIN = "good", "bad", "abstain"
@@ -164,7 +166,7 @@ def fit_votes(rows: DataFrame, rounds: int = 100) -> VoteModel:
 
 def judged(rows: DataFrame, model: VoteModel) -> DataFrame:
     """Add base_failed, the probability of being good, and kept to measured rows."""
-    failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    failed = (F.col("n_words") < LEAST_WORDS) | F.expr("100 * n_repeat_words > 30 * n_words")
     return (
         rows.withColumn("base_failed", failed)
         .withColumn("good_probability", model.probability())
@@ -186,9 +188,12 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_low_quality(documents: DataFrame) -> DataFrame:
-    """The documents that :func:`score_quality` keeps; rows without an id stay."""
-    rejected = stored(score_quality(documents).where("not kept").select(F.col("doc_id").alias("rejected_id")), JOB)
-    return documents.join(broadcast_if_small(rejected), documents["doc_id"] == F.col("rejected_id"), "left_anti")
+    """The documents that :func:`score_quality` keeps; rows that share an id are judged by their own texts."""
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    scored = score_quality(documents.select(key.alias("doc_id"), "text"))
+    rejected = stored(scored.where("not kept").select("doc_id.*").distinct(), JOB)
+    same = documents["doc_id"].eqNullSafe(rejected["id"]) & (F.xxhash64(documents["text"]) == rejected["text_key"])
+    return documents.join(broadcast_if_small(rejected), same, "left_anti")
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,7 @@ def without_repeated_rows(documents: DataFrame, job: str, id_col: str = "doc_id"
     repeated = stored(counts.where("count > 1").select("_id").distinct(), job)
     if repeated.isEmpty():
         return documents
-    same_id = documents[id_col] == F.col("_id")
+    same_id = documents[id_col] == repeated["_id"]
+    repeated = broadcast_if_small(repeated)
     once = documents.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col])
     return documents.join(repeated, same_id, "left_anti").union(once)
