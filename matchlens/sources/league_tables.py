@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 import uuid
@@ -125,6 +126,30 @@ def merge_leagues(
     return write_league_table(scan_match_files(spark, root, leagues), output, leagues)
 
 
+def csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of all CSV files under ``path`` with ``source_name``, aligned by column name though files differ in column order.
+
+    Headers come from one scan of the files' first blocks; files with the same
+    header are then read together.
+    """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    headers = first.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    alike = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    if not alike:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+
+    def rows(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        schema = StructType([StructField(name.strip(), StringType()) for name in names])
+        read = spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("escape", '"').csv(path)
+        if len(alike) > 1:
+            read = read.where(F.col("_metadata.file_path").isin(files))
+        return read.select("*", F.col("_metadata.file_name").alias("source_name"))
+
+    return union_match_files(rows(*group) for group in alike)
+
+
 def scan_league_tables(
     spark: SparkSession, path: str, leagues: Iterable[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -139,9 +164,8 @@ def scan_league_tables(
     if fmt == "parquet":
         df = read_league_table(spark, path)
     elif fmt == "csv":
-        # Every file's header is checked, so a different column order fails instead of swapping values.
-        raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
-        from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_combined\.csv$", 1)
+        raw = csv_by_header(spark, path)
+        from_name = F.regexp_extract("source_name", r"^(.*)_combined\.csv$", 1)
         league = F.nullif(from_name, F.lit(""))
         if "league" in raw.columns:
             league = F.coalesce(F.col("league").cast("string"), league)

@@ -237,3 +237,16 @@ def test_union_aligns_by_name(spark):
     b = spark.createDataFrame([("y", 5)], "incident string, minute int")
     rows = union_match_files([a, b]).orderBy("incident").collect()
     assert [tuple(r) for r in rows] == [(1, "x", None), (None, "y", 5)]
+
+
+def test_csv_tables_with_other_column_orders_are_matched_by_name(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "combined leagues")
+    os.makedirs(folder)
+    for league, text in (("ENG", FILE_A), ("FRA", FILE_B), ("SPA", FILE_A.replace("Alpha FC", "Delta"))):
+        with open(os.path.join(folder, f"{league}_combined.csv"), "w") as file:
+            file.write(text)
+    table = scan_league_tables(spark, folder, fmt="csv")
+    found = {(r.league, r.match_id, r.home_team, r.away_team) for r in table.collect()}
+    assert found == {("ENG", 7, "Alpha FC", "Beta Town"), ("FRA", 8, "Gamma", "Beta Town"), ("SPA", 7, "Delta", "Beta Town")}
+    assert table.count() == 6
+    assert scan_league_tables(spark, folder, ["FRA"], fmt="csv").count() == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlens.functions import event_time_ntz, season_of
 from matchlens.operators import events as E
 from matchlens.operators import matches as M
+from matchlens.operators.pricing import negative_probability_matches
 from matchlens.schema import MATCH_EVENTS
 from matchlens.settings import STATISTICS
 
@@ -127,3 +128,20 @@ def test_order_matches_numbers_across_seasons(spark):
     ]
     got = [(r["match_id"], r["away_team"], r["row_number"]) for r in M.order_matches(M.match_dataset(_events(spark, rows))).orderBy("row_number").collect()]
     assert got == [(9, "B", 1), (2, "D", 2), (2, "E", 3), (5, "B", 4)]
+
+
+def test_season_filter_and_preview(spark):
+    dates = ["01/05/2019", "07/31/2019", "08/01/2019", "01/05/2018", "08/02/2018", "09/09/2018", "10/09/2018"]
+    matches = M.match_dataset(_events(spark, [(9 - i, "A", "B", f"{d} 15:00:00", "GOAL1", 10) for i, d in enumerate(dates)]))
+    assert {r.match_id for r in M.filter_season(matches).collect()} == {9, 8, 5, 4, 3}
+    assert {r.match_id for r in M.filter_season(matches, "2019-2020").collect()} == {7}
+    assert [r.match_id for r in M.preview_matches(matches).collect()] == [3, 4, 5, 6, 7]
+
+
+def test_probabilities_of_zero_or_less_are_found(spark):
+    # Made-up prices: only the first is sound.
+    rows = [(0.5, 0.3, 0.2), (0.0, 0.5, 0.5), (0.9, -0.1, 0.2), (0.7, 0.4, -0.1), (None, None, None)]
+    schema = "league string, match_id long, home_team string, away_team string, season string, home_elo double, away_elo double, p_home double, p_draw double, p_away double"
+    priced = spark.createDataFrame([("ENG", i, "A", "B", "2018-2019", 1500.0, 1400.0, *p) for i, p in enumerate(rows)], schema)
+    found = negative_probability_matches(priced).collect()
+    assert {r.match_id for r in found} == {1, 2, 3} and {r.rating_gap for r in found} == {100.0}
