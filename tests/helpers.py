@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PLAN_MODULES = ["betting", "feeds", "matches", "models", "ratings", "streams", "teams"]
+PLAN_MODULES = ["betting", "feeds", "forecasts", "matches", "models", "ratings", "streams", "teams"]
 
 
 def job(name: str):
