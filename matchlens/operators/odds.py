@@ -31,10 +31,13 @@ def normalize_outcome(outcome: Column) -> Column:
     )
 
 
-def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """Quotes with a readable outcome and odds above 1, with the outcome normalized; the match need not be known."""
+def usable_quotes(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Quotes with a readable outcome and odds above 1, with the outcome normalized; the match need not be known.
+
+    ``keep`` names columns to carry along.
+    """
     read = quotes.withColumn("outcome", normalize_outcome(F.col("outcome")))
-    return read.where(F.col("outcome").isNotNull() & (F.col("odds") > 1.0)).select(*QUOTE_COLUMNS[:-1])
+    return read.where(F.col("outcome").isNotNull() & (F.col("odds") > 1.0)).select(*QUOTE_COLUMNS[:-1], *keep)
 
 
 def match_kickoffs(matches: DataFrame) -> DataFrame:

@@ -92,13 +92,14 @@ def rate_pending_matches(matches: DataFrame, pending: DataFrame, params: EloPara
     Played and pending matches of a league are replayed together in the order
     of kick-off.  A pending match reads the ratings as they stand, after the
     season change and with newcomers seeded if it needs that, and leaves no trace.
+    It may be due before its season starts: the ratings are those of that time.
     """
     columns = ["league", "match_id", "home_team", "away_team", "season"]
     rows = matches.select(*columns, F.col("kickoff_ts").alias("due_ts"), "result").unionByName(
         pending.select(*columns, "due_ts", F.lit(None).cast("string").alias("result"))
     )
     ordered = league_partitions(rows, matches).sortWithinPartitions(
-        "league", "season", "due_ts", "match_id", "home_team", "away_team"
+        "league", "due_ts", "match_id", "home_team", "away_team"
     )
     return ordered.mapInPandas(_rate_pending(params), RATED_SCHEMA)
 

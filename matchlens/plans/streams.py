@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators.matches import match_dataset
 from matchlens.operators.odds import match_kickoffs
-from matchlens.plans.common import open_tables
+from matchlens.operators.value_bets import settle_value_bets
+from matchlens.plans.common import new_run, open_tables, save
 from matchlens.schema import TABLE_SCHEMAS
+from matchlens.settings import SAFE_BET_THRESHOLD
 from matchlens.sources.tables import table_path
 from matchlens.streaming import jobs as S
 from matchlens.workspace import is_folder, state_folder
@@ -64,6 +66,21 @@ def stream_closing_odds_job(
     return S.current_closing_odds(spark, output, match_kickoffs(match_dataset(t.match_events)))
 
 
+def stream_value_bets_job(
+    spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
+    """Log the quotes that arrived, bet on the first one per outcome that beats the rating model, and settle the bets.
+
+    The bets are kept in a table beside the log; each threshold has its own.
+    """
+    t = open_tables(spark, tables_dir)
+    output, checkpoint = _folders(spark, f"value_bets_{threshold}", state, source or tables_dir)
+    stream = read_table_stream(spark, tables_dir, "odds_quotes", source)
+    S.run_quote_log(stream, output, checkpoint, keep=("received_at",))
+    matches = save(match_dataset(t.match_events), os.path.join(new_run(spark, "stream_value_bets"), "matches"))
+    return settle_value_bets(S.place_value_bets(spark, output, matches, threshold), matches)
+
+
 def stream_feed_ingest_job(
     spark: SparkSession, tables_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:

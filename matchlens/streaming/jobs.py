@@ -19,6 +19,7 @@ from matchlens.operators.events import keyed_events
 from matchlens.operators.matches import match_result
 from matchlens.operators.odds import closing_odds_from_valid, usable_quotes
 from matchlens.operators.ratings import resume_replay
+from matchlens.operators.value_bets import first_value_bets
 from matchlens.schema import LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.sources.match_files import body_digest, delivery_rank, is_match_file, parse_match_files
@@ -61,7 +62,7 @@ def current_matches(spark: SparkSession, output: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- closing odds
-def run_quote_log(quotes_stream: DataFrame, output: str, checkpoint: str) -> None:
+def run_quote_log(quotes_stream: DataFrame, output: str, checkpoint: str, keep: tuple[str, ...] = ()) -> None:
     """Store every usable quote as it arrives, whether or not its match is known yet.
 
     Which quote was a bookmaker's last one before kick-off can only be told once
@@ -71,7 +72,7 @@ def run_quote_log(quotes_stream: DataFrame, output: str, checkpoint: str) -> Non
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(output, "quotes"), batch_id)
 
-    run_until_done(_start(usable_quotes(quotes_stream), checkpoint, sink, output_mode="append"))
+    run_until_done(_start(usable_quotes(quotes_stream, keep), checkpoint, sink, output_mode="append"))
 
 
 def current_closing_odds(spark: SparkSession, output: str, kickoffs: DataFrame) -> DataFrame:
@@ -80,6 +81,25 @@ def current_closing_odds(spark: SparkSession, output: str, kickoffs: DataFrame)
     return closing_odds_from_valid(quotes.where(F.col("quoted_at") <= F.col("kickoff")))
 
 
+# ----------------------------------------------------------------- value bets
+def place_value_bets(spark: SparkSession, output: str, matches: DataFrame, threshold: float) -> DataFrame:
+    """Choose bets from the quote log for matches known by now, add them to the bet table, and return all of it.
+
+    A bet in the table stays as it is.  New ones go into a folder named by the
+    log's newest batch; a run that repeats after a stop, or finds more matches
+    but no new quotes, replaces that folder and keeps the bets before it.
+    """
+    log = read_changes(spark, os.path.join(output, "quotes"))
+    newest = log.agg(F.max("batch_id")).first()[0]
+    bets = os.path.join(output, "bets")
+    chosen = first_value_bets(log.drop("batch_id"), matches, threshold)
+    if path_exists(spark, bets):
+        placed = read_changes(spark, bets).where(F.col("batch_id") < newest)
+        chosen = chosen.join(placed.select(*MATCH_KEY, "outcome"), [*MATCH_KEY, "outcome"], "left_anti")
+    write_batch(chosen, bets, newest or 0)
+    return read_changes(spark, bets).drop("batch_id")
+
+
 # ----------------------------------------------------------------- feed ingest
 def run_feed_ingest(files_stream: DataFrame, output: str, checkpoint: str) -> None:
     """Parse delivered match files as they arrive and append them by delivery.
