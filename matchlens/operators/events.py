@@ -21,7 +21,7 @@ from matchlens.functions import (
     seconds_between,
     time_in_layout,
 )
-from matchlens.schema import EVENT_COLUMNS
+from matchlens.schema import EVENT_COLUMNS, MATCH_EVENTS
 from matchlens.settings import DEFAULT_ELO, EVENT_TIME_LAYOUTS, STATISTICS
 
 LATE_SECONDS = 3600
@@ -104,34 +104,42 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") >= 2)
 
 
+def row_digest() -> Column:
+    """SHA-256 of all ten columns; each value carries its length, and null differs from every text."""
+    parts = []
+    for field in MATCH_EVENTS.fields:
+        value = F.unix_micros(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def event_quality_report(events: DataFrame) -> DataFrame:
     """Per league, counts of rows with each data-quality problem.
 
-    One shuffle: rows are first grouped by all ten columns, which yields the
-    distinct rows and their multiplicity; each problem is a function of the
-    row alone, so the per-league counts weight the distinct rows.
+    Every row is reduced to a digest and one number, whose bits say which
+    problems it has, before equal rows are brought together to be counted.
     """
-    distinct = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
     valid_utc = event_time_utc(F.col("event_time"))
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint")
-
     incident = F.col("incident")
+    problems = {
+        "null_team": F.col("home_team").isNull() | F.col("away_team").isNull(),
+        "null_time": F.col("event_time").isNull(),
+        "null_minute": F.col("minute").isNull(),
+        "null_incident": incident.isNull(),
+        "bad_time": F.col("event_time").isNotNull() & valid_utc.isNull(),
+        "code_variants": incident.isNotNull() & ~counted_code(incident) & counted_code(normalized_code(incident)),
+        "pre_match_rows": F.col("minute") == 0,
+        "late_rows": seconds_between(valid_utc, F.col("received_at")) > LATE_SECONDS,
+    }
+    bits = sum((F.when(found, F.lit(1 << i)).otherwise(F.lit(0)) for i, found in enumerate(problems.values())), F.lit(0))
+    rows = events.select("league", row_digest().alias("digest"), bits.alias("problems"))
+    distinct = rows.groupBy("league", "digest", "problems").agg(F.count("*").alias("n"))
+    count = lambda i: F.sum(F.when(F.col("problems").bitwiseAND(F.lit(1 << i)) > 0, F.col("n")).otherwise(F.lit(0)))
     return distinct.groupBy("league").agg(
-        F.sum(n).cast("bigint").alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        weighted(F.col("home_team").isNull() | F.col("away_team").isNull()).alias("null_team"),
-        weighted(F.col("event_time").isNull()).alias("null_time"),
-        weighted(F.col("minute").isNull()).alias("null_minute"),
-        weighted(incident.isNull()).alias("null_incident"),
-        weighted(F.col("event_time").isNotNull() & valid_utc.isNull()).alias("bad_time"),
-        weighted(
-            incident.isNotNull() & ~counted_code(incident) & counted_code(normalized_code(incident))
-        ).alias("code_variants"),
-        weighted(F.col("minute") == 0).alias("pre_match_rows"),
-        weighted(seconds_between(valid_utc, F.col("received_at")) > LATE_SECONDS).alias("late_rows"),
+        F.sum("n").alias("rows"),
+        (F.sum("n") - F.count("*")).alias("repeated_rows"),
+        *[count(i).alias(name) for i, name in enumerate(problems)],
     )
 
 
