@@ -24,8 +24,12 @@ from matchlens.streaming import jobs as S
 from matchlens.workspace import is_folder, state_folder
 
 
+#: Bytes of files that one batch of a stream reads; every batch has costs of its own, however small it is.
+BATCH_BYTES = 512 << 20
+
+
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, source: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, name: str, source: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Table ``name`` read as a stream of parquet files.
 
@@ -33,7 +37,7 @@ def read_table_stream(
     it, the stored table ``<tables_dir>/<name>.parquet`` is the stream, be it
     a folder of part files or one file.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if source is None and is_folder(spark, table_path(tables_dir, name)):
         source = table_path(tables_dir, name)
     if source is not None:
