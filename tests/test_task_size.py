@@ -6,7 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
-from matchlens.plans.streams import stream_match_stats_job
+from matchlens.plans.streams import stream_match_stats_job, stream_rating_updates_job
 from matchlens.schema import MATCH_EVENTS
 
 
@@ -19,7 +19,7 @@ def made_up_events(spark, n: int = 60):
     return spark.createDataFrame(rows + rows, MATCH_EVENTS)
 
 
-@pytest.mark.parametrize("job", [stream_match_stats_job])
+@pytest.mark.parametrize("job", [stream_match_stats_job, stream_rating_updates_job])
 def test_many_small_files_are_one_streaming_batch(spark, scratch_dir, job):
     source, state = os.path.join(scratch_dir, "match_events.parquet"), os.path.join(scratch_dir, "state")
     made_up_events(spark).repartition(8).write.parquet(source)
