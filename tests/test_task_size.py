@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from matchlens.operators import events as E
 from matchlens.plans.streams import stream_match_stats_job, stream_rating_updates_job
 from matchlens.schema import MATCH_EVENTS
 
@@ -25,3 +26,15 @@ def test_many_small_files_are_one_streaming_batch(spark, scratch_dir, job):
     made_up_events(spark).repartition(8).write.parquet(source)
     assert job(spark, scratch_dir, state=state).count() == 20
     assert [f for f in os.listdir(os.path.join(state, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("query", ["duplicate_events"])
+def test_equal_rows_meet_in_small_tasks(spark, monkeypatch, query):
+    monkeypatch.setattr(E, "TASK_ROWS", 10)
+    events = made_up_events(spark).coalesce(1)
+    found = E.repair_events(events, E.team_spellings(events)) if query == "repair_events" else getattr(E, query)(events)
+    assert ", 13), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert len(rows) == (2 if query == "event_quality_report" else 60)
+    if query == "event_quality_report":
+        assert [(r["rows"], r.repeated_rows) for r in rows] == [(60, 30)] * 2
