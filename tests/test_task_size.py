@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 from matchlens.operators import events as E
+from matchlens.plans.common import save_split
 from matchlens.plans.streams import stream_match_stats_job, stream_rating_updates_job
 from matchlens.schema import MATCH_EVENTS
 
@@ -20,6 +21,13 @@ def made_up_events(spark, n: int = 60):
     return spark.createDataFrame(rows + rows, MATCH_EVENTS)
 
 
+def file_writes(spark) -> list[str]:
+    """The plans of all writes of files so far."""
+    done = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [done.apply(i).physicalPlanDescription() for i in range(done.size())]
+    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+
+
 @pytest.mark.parametrize("job", [stream_match_stats_job, stream_rating_updates_job])
 def test_many_small_files_are_one_streaming_batch(spark, scratch_dir, job):
     source, state = os.path.join(scratch_dir, "match_events.parquet"), os.path.join(scratch_dir, "state")
@@ -38,3 +46,9 @@ def test_equal_rows_meet_in_small_tasks(spark, monkeypatch, query):
     assert len(rows) == (2 if query == "event_quality_report" else 60)
     if query == "event_quality_report":
         assert [(r["rows"], r.repeated_rows) for r in rows] == [(60, 30)] * 2
+
+
+def test_quarantine_is_written_without_sorting(spark, scratch_dir):
+    clean, quarantined = save_split(E.tag_events(made_up_events(spark)), os.path.join(scratch_dir, "events"))
+    assert "Sort" not in file_writes(spark)[-1]
+    assert (clean.count(), quarantined.count()) == (120, 0)
