@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from matchlens.schema import LEAGUE_TABLE_COLUMNS
+from matchlens.session import unsorted_partitions
 from matchlens.settings import DEFAULT_LEAGUES, FEED_COLUMNS
 from matchlens.sources.match_files import parse_match_files
 from matchlens.workspace import path_exists
@@ -80,7 +81,8 @@ def write_league_table(events: DataFrame, path: str, leagues: Iterable[str] | No
     """
     spark = events.sparkSession
     run = uuid.uuid4().hex
-    events.write.partitionBy("league").parquet(os.path.join(path, "data", f"run={run}"))
+    with unsorted_partitions(spark):
+        events.write.partitionBy("league").parquet(os.path.join(path, "data", f"run={run}"))
     if leagues is None:
         written = spark.read.schema(events.schema).parquet(os.path.join(path, "data", f"run={run}"))
         leagues = [r["league"] for r in written.select("league").distinct().collect()]

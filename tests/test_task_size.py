@@ -10,6 +10,7 @@ from matchlens.operators import events as E
 from matchlens.plans.common import save_split
 from matchlens.plans.streams import stream_match_stats_job, stream_rating_updates_job
 from matchlens.schema import MATCH_EVENTS
+from matchlens.sources.league_tables import write_league_table
 
 
 def made_up_events(spark, n: int = 60):
@@ -52,3 +53,9 @@ def test_quarantine_is_written_without_sorting(spark, scratch_dir):
     clean, quarantined = save_split(E.tag_events(made_up_events(spark)), os.path.join(scratch_dir, "events"))
     assert "Sort" not in file_writes(spark)[-1]
     assert (clean.count(), quarantined.count()) == (120, 0)
+
+
+def test_league_table_is_written_without_sorting(spark, scratch_dir):
+    write_league_table(made_up_events(spark), os.path.join(scratch_dir, "table"))
+    # The last write is the commit record.
+    assert "Sort" not in file_writes(spark)[-2]
