@@ -37,7 +37,7 @@ def test_many_small_files_are_one_streaming_batch(spark, scratch_dir, job):
     assert [f for f in os.listdir(os.path.join(state, "checkpoint", "commits")) if f.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("query", ["duplicate_events", "repair_events"])
+@pytest.mark.parametrize("query", ["duplicate_events", "repair_events", "event_quality_report"])
 def test_equal_rows_meet_in_small_tasks(spark, monkeypatch, query):
     monkeypatch.setattr(E, "TASK_ROWS", 10)
     events = made_up_events(spark).coalesce(1)
