@@ -24,6 +24,8 @@ LETTER, NUMBER, SPACE, OTHER, UNKNOWN = range(5)
 TABULATED = [(0, 0x590), (0x2010, 0x2060)]
 SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x2028, 0x2029, 0x202F, 0x205F]
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
+#: Characters that end a sentence or line: of Latin, Arabic, Urdu, Hindi, Chinese and Japanese.
+SENTENCE_ENDS = np.array([ord(c) for c in "\n.!?\u061f\u06d4\u0964\u3002\uff01\uff1f\uff61"], np.uint32)
 #: Pieces kept between batches; a full store starts anew.
 KEPT_PIECES = 800_000
 
@@ -67,6 +69,15 @@ def piece_starts(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def sentence_ends(codes: np.ndarray, offsets: list[tuple[int, int]]) -> np.ndarray:
+    """Numbers of tokens after which a sentence or line ends, from the characters that each token covers."""
+    ends = np.array([end for _, end in offsets], np.int64)
+    closing = np.append(np.isin(codes, SENTENCE_ENDS), False)
+    # The tokens of one character share its place, and only the last of several marks ends the sentence.
+    last = np.append(ends[1:] != ends[:-1], True)
+    return np.flatnonzero(last & closing[ends - 1] & ~closing[ends]) + 1
+
+
 class PieceEncoder:
     """Token ids of texts, and the positions where their sentences end.
 
@@ -108,8 +119,8 @@ class PieceEncoder:
             if len(codes) and (
                 codes.max() >= len(CLASSES) or (CLASSES[codes] == UNKNOWN).any() or any(s in text for s in self.special)
             ):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out[i] = np.array(ids, np.uint32), np.zeros(0, np.int64)
+                encoding = self.tokenizer.encode(text, add_special_tokens=False)
+                out[i] = np.array(encoding.ids, np.uint32), sentence_ends(codes, encoding.offsets)
             elif len(codes):
                 plain.append(i)
                 parts.append(codes)

@@ -17,6 +17,7 @@ from matchlens.llm.near_dedup import near_duplicate_components
 from matchlens.llm.packing import pack_documents, tokenizer_files
 from matchlens.llm.private_data import find_private_data, personal_spans, sanitized
 from matchlens.llm.quality import score_quality
+from matchlens.llm.tokens import PieceEncoder
 from tokenizers import Tokenizer
 
 SCHEMA = "doc_id long, text string, node string, id string"
@@ -156,3 +157,12 @@ def test_copies_do_not_hide_or_make_revealing_terms(spark):
     found = [r.out for r in df.orderBy("doc_id").select(sanitized("text", "spans").alias("out")).collect()]
     assert found[12:24] == ["[term] alone"] * 12
     assert all("Zorro" not in text for text in found) and found[24].startswith("Yara ")
+
+
+def test_sentences_end_in_texts_of_any_script():
+    """Made-up text with a euro sign and Chinese, whose sentences end where those of plain text do."""
+    encoder = PieceEncoder(*[open(f, "rb").read() for f in tokenizer_files()])
+    text = "It costs 5 € today. Really?\n你好。再见！ The end"
+    ids, ends = encoder.encode([text])[0]
+    parts = [encoder.tokenizer.decode(p.tolist()) for p in np.split(ids, ends)]
+    assert parts == ["It costs 5 € today.", " Really?\n", "你好。", "再见！", " The end"]
