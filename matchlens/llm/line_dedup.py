@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm import kernels
-from matchlens.llm.similar import Similarity, bucket_links, similar_components
+from matchlens.llm.similar import Similarity, bucket_links, lists, similar_components
 from matchlens.llm.tables import broadcast_if_small, in_pieces, read_corpus_table, stored
 from matchlens.session import ship_package
 
@@ -20,9 +20,7 @@ JOB = "repeated_lines"
 #: the threshold shares a bucket with a probability of 0.999.  One changed
 #: character alters up to four shingles, which lines of 39 characters or more
 #: bear; still shorter shingles are so few that long, unrelated lines share most.
-#: Unrelated lines share some of four characters too, so links are strict, or chance
-#: links would join most lines into one family.
-LINES = Similarity(kernels.character_shingles, 4, 80, bands=13, rows=4, link_percent=58)
+LINES = Similarity(kernels.character_shingles, 4, 80, bands=13, rows=4)
 
 
 def text_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -70,16 +68,13 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             rows = pa.array(rows)
             yield pa.record_batch({"line": keys, "id": batch["id"].take(rows), "text_key": batch["text_key"].take(rows), "number": numbers})
 
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             _, _, lines, keys = text_lines(batch["text"])
             keys, first = np.unique(keys, return_index=True)
             signatures = LINES.signatures(lines.take(pa.array(first)))
-            yield pa.record_batch({
-                "band": LINES.band_keys(signatures).view(np.int64).ravel(),
-                "id": np.repeat(keys, LINES.bands),
-                "sketch": np.repeat(LINES.sketches(signatures), LINES.bands),
-            })
+            bands = LINES.band_keys(signatures).view(np.int64)
+            yield pa.record_batch({"id": keys, "sketch": lists(LINES.sketches(signatures)), "bands": lists(bands)})
 
     def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
@@ -95,7 +90,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         ),
         JOB,
     )
-    links = stored(bucket_links(texts.mapInArrow(buckets, "band long, id long, sketch long"), LINES).distinct(), JOB)
+    links = stored(bucket_links(texts, signed_lines, LINES, occurrences.count()).distinct(), JOB)
     ends = stored(links.select(F.explode(F.array("a", "b")).alias("end")).distinct(), JOB)
     wanted = stored(
         lines.join(broadcast_if_small(ends), F.col("line") == F.col("end")).groupBy("first.id", "first.text_key")

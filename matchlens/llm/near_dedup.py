@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm import kernels
-from matchlens.llm.similar import Similarity, bucket_links, similar_components
+from matchlens.llm.similar import Similarity, bucket_links, lists, similar_components
 from matchlens.llm.tables import broadcast_if_small, read_corpus_table, stored, without_repeated_rows
 from matchlens.session import ship_package
 
@@ -47,23 +47,20 @@ def near_duplicate_components(
             bands = similarity.band_keys(signatures).view(np.int64)
             yield pa.record_batch({
                 "id": batch["id"], "n_shingles": size, "total": total.view(np.int64), "mixed": mixed.view(np.int64),
-                "sketch": similarity.sketches(signatures),
-                "bands": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, bands.ravel()),
+                "sketch": lists(similarity.sketches(signatures).astype(np.int64)), "bands": lists(bands),
             })
 
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
     )
     described = stored(
-        texts.mapInArrow(describe, "id long, n_shingles long, total long, mixed long, sketch long, bands array<long>"), JOB
+        texts.mapInArrow(describe, "id long, n_shingles long, total long, mixed long, sketch array<long>, bands array<long>"), JOB
     )
     same_set = ["n_shingles", "total", "mixed"]
     firsts = stored(described.where("n_shingles > 0").groupBy(same_set).agg(F.min("id").alias("first")), JOB)
-    buckets = (
-        described.join(firsts.select("first"), F.col("id") == F.col("first"), "left_semi")
-        .select(F.explode("bands").alias("band"), "id", "sketch")
-    )
-    components = similar_components(bucket_links(buckets, similarity), texts, similarity, JOB)
+    signed = described.join(firsts.select("first"), F.col("id") == F.col("first"), "left_semi").select("id", "sketch", "bands")
+    links = bucket_links(signed, iter, similarity, firsts.count())
+    components = similar_components(links, texts, similarity, JOB)
     return (
         described.join(firsts, same_set, "left")
         .join(components, F.col("first") == F.col("node"), "left")

@@ -2,7 +2,7 @@
 
 The search has three steps.  Banding puts texts with equal groups of hash
 minima into one bucket and links each to the bucket's first text and to the one
-before, so links grow in proportion to a bucket.  A link whose signatures
+before, so links grow in proportion to a bucket.  A link whose sketches
 disagree too much is dropped.  The linked texts form families, and texts of a
 family that share a bucket are compared exactly, on whole shingle sets.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm import kernels
@@ -24,6 +24,11 @@ from matchlens.session import ship_package
 
 #: Shingles that one task compares at a time; a larger family is dealt out in parts.
 BLOCK_SHINGLES = 1_500_000
+#: Bucket members that one group of rows holds, and how they are packed.
+PART_MEMBERS = 2_000_000
+MEMBER = np.dtype([("key", "<u4"), ("id", "<i8"), ("sketch", "<u4", 3)])
+#: Minima of a signature in its sketch, with two bits of each.
+SKETCHED = 48
 
 
 @dataclass(frozen=True)
@@ -31,8 +36,7 @@ class Similarity:
     """What counts as similar, and how texts are hashed.
 
     A pair of similarity s shares a bucket with probability
-    1 - (1 - s**rows)**bands.  Links are dropped if their signatures suggest
-    a similarity below ``link_percent``.
+    1 - (1 - s**rows)**bands.
     """
 
     shingles: Callable
@@ -40,7 +44,6 @@ class Similarity:
     percent: int
     bands: int
     rows: int
-    link_percent: int = 40
 
     @property
     def multipliers(self) -> np.ndarray:
@@ -74,25 +77,78 @@ class Similarity:
         return kernels.mix(keys + np.arange(self.bands, dtype=np.uint64) * kernels.STEP)
 
     def sketches(self, signatures: np.ndarray) -> np.ndarray:
-        """The lowest bit of up to 63 minima of each text, packed into one number."""
-        bits = (signatures[:, :63] & 1).astype(np.int64)
-        return (bits << np.arange(bits.shape[1])).sum(axis=1)
+        """The two lowest bits of ``SKETCHED`` minima of each text, packed into three numbers."""
+        bits = np.zeros((len(signatures), SKETCHED), np.uint32)
+        bits[:, : signatures.shape[1]] = signatures[:, :SKETCHED] & 3
+        return (bits.reshape(-1, 3, 16) << (2 * np.arange(16, dtype=np.uint32))).sum(axis=2, dtype=np.uint32)
 
-    @property
-    def most_differing_bits(self) -> int:
-        """Sketch bits that may differ in a link: the mean at a similarity of ``link_percent``."""
-        return round((100 - self.link_percent) / 200 * min(63, self.bands * self.rows))
-
-
-def bucket_links(buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (a, b) of ``buckets`` (band, id, sketch) from every text to the first one of its bucket and the one before."""
-    order = Window.partitionBy("band").orderBy("id")
-    text, so_far = F.struct("id", "sketch"), order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    others = F.array_distinct(F.array(F.first(text).over(so_far), F.lag(text).over(order)))
-    linked = buckets.select("id", "sketch", others.alias("others")).where(F.col("others")[0]["id"] != F.col("id"))
-    return linked.select("id", "sketch", F.explode("others").alias("other")).where(
-        F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= similarity.most_differing_bits
-    ).select(F.col("id").alias("a"), F.col("other.id").alias("b"))
+    def alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether sketches, a column each, differ in few enough minima for the similarity that is asked for."""
+        differing = a ^ b
+        differing = (differing | (differing >> np.uint32(1))) & np.uint32(0x55555555)
+        # Minima that differ still agree in both bits once in four times.  The limit is three standard deviations above the mean.
+        n, share = min(SKETCHED, self.bands * self.rows), (1 - self.percent / 100) * 0.75
+        return np.bitwise_count(differing).sum(axis=0) <= n * share + 3 * np.sqrt(n * share * (1 - share))
+
+
+def lists(rows: np.ndarray) -> pa.ListArray:
+    """A list for every row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def bucket_links(rows: DataFrame, sign: Callable, similarity: Similarity, texts: int) -> DataFrame:
+    """Links (a, b) from every text to the first one of its bucket and the one before, if their sketches are alike.
+
+    ``sign`` turns Arrow batches of ``rows`` into batches with the ``id``, ``sketch`` and ``bands`` (a bucket key
+    per band) of about ``texts`` texts.  Members of many buckets travel in one packed row, which takes far less room
+    than a row each.
+    """
+    parts = texts * similarity.bands // PART_MEMBERS + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sign(batches):
+            keys = np.asarray(batch["bands"].flatten()).view(np.uint64)
+            part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            members = np.empty(len(keys), MEMBER)
+            members["key"] = keys & np.uint64(0xFFFFFFFF)
+            members["id"] = np.repeat(np.asarray(batch["id"]), similarity.bands)
+            members["sketch"] = np.repeat(np.asarray(batch["sketch"].flatten()).reshape(-1, 3), similarity.bands, axis=0)
+            found, counts = np.unique(part, return_counts=True)
+            ends = (np.cumsum([0, *counts]) * MEMBER.itemsize).astype(np.int32)
+            data = pa.py_buffer(members[np.argsort(part, kind="stable")].tobytes())
+            yield pa.record_batch({
+                "part": found, "members": pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), data])
+            })
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "part"):
+            packed = table["members"].to_pylist()
+            members = np.frombuffer(b"".join(packed), MEMBER)
+            part = np.repeat(np.asarray(table["part"]), [len(m) // MEMBER.itemsize for m in packed])
+            keys = (part.astype(np.uint64) << np.uint64(32)) | members["key"]
+            shared = in_company(keys, np.argsort(keys))
+            # A text that stands in many places comes more than once.
+            shared = shared[np.lexsort((members["id"][shared], keys[shared]))]
+            k, i = keys[shared], members["id"][shared]
+            shared = shared[np.concatenate([[True], (k[1:] != k[:-1]) | (i[1:] != i[:-1])])[: len(shared)]]
+            shared = in_company(keys, shared)
+            if len(shared):
+                k, ids, sketches = keys[shared], members["id"][shared], members["sketch"][shared].T
+                starts = np.concatenate([[True], k[1:] != k[:-1]])
+                first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+                later = np.flatnonzero(~starts)
+                for other in (first[later], later - 1):
+                    near = similarity.alike(sketches[:, later], sketches[:, other])
+                    yield pa.record_batch({"a": ids[later[near]], "b": ids[other[near]]})
+
+    dealt = rows.mapInArrow(deal, "part long, members binary")
+    return dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(link, "a long, b long")
+
+
+def in_company(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The places in ``order``, which sorts ``keys``, whose key occurs more than once."""
+    same = keys[order[1:]] == keys[order[:-1]]
+    return order[np.concatenate([[False], same])[: len(order)] | np.concatenate([same, [False]])[: len(order)]]
 
 
 def similar_components(links: DataFrame, texts: DataFrame, similarity: Similarity, job: str) -> DataFrame:
