@@ -11,8 +11,10 @@ from matchlens.functions.text import trim_space
 from matchlens.functions.timeparse import (
     event_time_ntz,
     event_time_utc,
+    has_time_of_day,
     ntz_as_utc,
     season_of,
+    second_of_day,
     seconds_between,
     time_in_layout,
 )
@@ -23,11 +25,13 @@ __all__ = [
     "event_time_utc",
     "expected_home_score",
     "fair_odds",
+    "has_time_of_day",
     "normalized_code",
     "ntz_as_utc",
     "outcome_probability_columns",
     "predicted_outcome",
     "season_of",
+    "second_of_day",
     "seconds_between",
     "stat_counters",
     "time_in_layout",

@@ -1,10 +1,9 @@
 """Structured Streaming versions of the ingest, match, odds and rating jobs.
 
 Every query takes a streaming DataFrame (a file folder, a message bus, ...),
-keeps its state in the checkpoint folder and writes a change log (see
+keeps its progress in the checkpoint folder and its state in a change log (see
 :mod:`matchlens.streaming.changelog`).  No watermark drops data: late rows
-update their keys however late they arrive, and the state is bounded by the
-number of keys (matches, or bookmaker prices), not by the number of rows.
+update their keys however late they arrive.
 """
 
 from __future__ import annotations
@@ -14,13 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions import stat_counters
-from matchlens.operators.events import keyed_events
-from matchlens.operators.matches import match_result
+from matchlens.operators.events import filter_in_play
+from matchlens.operators.matches import match_days, match_result
 from matchlens.operators.odds import closing_odds_from_valid, usable_quotes
 from matchlens.operators.ratings import resume_replay
 from matchlens.operators.value_bets import first_value_bets
-from matchlens.schema import LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
+from matchlens.schema import COUNTER_COLUMNS, LEAGUE_TABLE_COLUMNS, MATCH_COLUMNS, MATCH_KEY
 from matchlens.settings import DEFAULT_ELO, EloParams
 from matchlens.sources.match_files import body_digest, delivery_rank, is_match_file, parse_match_files
 from matchlens.streaming.changelog import latest_per_key, read_changes, run_until_done, write_batch
@@ -35,15 +33,25 @@ def _start(stream: DataFrame, checkpoint: str, sink, output_mode: str = "update"
 
 
 # ----------------------------------------------------------------- match stats
-def match_stats_aggregation(events_stream: DataFrame) -> DataFrame:
-    """Streaming counters per match key (no result column yet)."""
-    return keyed_events(events_stream).groupBy(*MATCH_KEY).agg(
-        *stat_counters(F.col("incident")), F.min("event_ts").alias("kickoff_ts")
-    )
+def match_events(events_stream: DataFrame) -> DataFrame:
+    """What match rows need of the events; a batch comes to its sink as read, so columns are left out before."""
+    return filter_in_play(events_stream).select("league", "match_id", "home_team", "away_team", "event_time", "incident", "minute")
+
 
+def update_matches(batch: DataFrame, changes: str, batch_id: int) -> None:
+    """Add a batch of events to the match rows in the log ``changes``, and log the rows that changed.
 
-def _finish_matches(df: DataFrame) -> DataFrame:
-    return df.withColumn("result", match_result(F.col("home_goals"), F.col("away_goals"))).select(*MATCH_COLUMNS)
+    A batch that runs again after a stop starts from the batches before it, so nothing counts twice.
+    """
+    spark = batch.sparkSession
+    days = match_days(batch).withColumn("_changed", F.lit(True))
+    if batch_id > 0:
+        earlier = read_changes(spark, changes).where(F.col("batch_id") < batch_id)
+        days = days.unionByName(latest_per_key(earlier, MATCH_KEY).drop("result").withColumn("_changed", F.lit(False)))
+    counters = [F.sum(c).alias(c) for c in COUNTER_COLUMNS]
+    matches = days.groupBy(*MATCH_KEY).agg(*counters, F.min("kickoff_ts").alias("kickoff_ts"), F.max("_changed").alias("_changed"))
+    result = match_result(F.col("home_goals"), F.col("away_goals"))
+    write_batch(matches.where("_changed").withColumn("result", result).select(*MATCH_COLUMNS), changes, batch_id)
 
 
 def run_match_stats(events_stream: DataFrame, output: str, checkpoint: str) -> None:
@@ -51,9 +59,9 @@ def run_match_stats(events_stream: DataFrame, output: str, checkpoint: str) -> N
     changes = os.path.join(output, "changes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_finish_matches(batch), changes, batch_id)
+        update_matches(batch, changes, batch_id)
 
-    run_until_done(_start(match_stats_aggregation(events_stream), checkpoint, sink))
+    run_until_done(_start(match_events(events_stream), checkpoint, sink, output_mode="append"))
 
 
 def current_matches(spark: SparkSession, output: str) -> DataFrame:
@@ -153,11 +161,10 @@ def run_rating_updates(
     replays = os.path.join(output, "replays")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(_finish_matches(batch), match_changes, batch_id)
-        firsts = batch.groupBy("league").agg(F.min("season").alias("season")).collect()
+        update_matches(batch, match_changes, batch_id)
+        changed = read_changes(spark, match_changes).where(F.col("batch_id") == batch_id)
+        firsts = changed.groupBy("league").agg(F.min("season").alias("season")).collect()
         earliest = {r["league"]: r["season"] for r in firsts}
-        batch.unpersist()
         if not earliest:
             return
         snapshots = _current(spark, replays, "snapshot", before=batch_id)
@@ -178,7 +185,7 @@ def run_rating_updates(
             seed = snapshots.join(start, "league").where(F.col("season") == F.col("start"))
         write_batch(resume_replay(matches, seed, params), replays, batch_id)
 
-    run_until_done(_start(match_stats_aggregation(events_stream), checkpoint, sink))
+    run_until_done(_start(match_events(events_stream), checkpoint, sink, output_mode="append"))
 
 
 def _current(spark: SparkSession, replays: str, kind: str, before: int | None = None) -> DataFrame | None:

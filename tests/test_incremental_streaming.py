@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from matchlens.operators import odds as O
-from matchlens.operators.matches import match_dataset
+from matchlens.operators.matches import match_dataset, match_days
 from matchlens.operators.ratings import elo_prematch_ratings
 from matchlens.plans.matches import incremental_match_dataset_job
 from matchlens.plans.streams import (
@@ -19,8 +19,10 @@ from matchlens.plans.streams import (
     stream_rating_updates_job,
 )
 from matchlens.operators.feeds import merge_league_files
-from matchlens.schema import FEED_FILES
+from matchlens.schema import FEED_FILES, MATCH_EVENTS, MATCH_KEY
 from matchlens.sources.tables import Tables
+from matchlens.streaming.changelog import latest_per_key, read_changes
+from matchlens.streaming.jobs import update_matches
 
 from conftest import data_dir
 
@@ -158,3 +160,35 @@ def test_streams_read_a_folder_of_parts_and_resume_without_arguments(spark, scra
         rows = batch.toPandas()
         assert_same_rows(job(spark, scratch_dir).toPandas(), rows)
         assert_same_rows(job(spark, scratch_dir).toPandas(), rows)
+
+
+def made_up_match(spark, times: list[str], incident: str = "GOAL1"):
+    """One invented match with an event at each of ``times``."""
+    at = dt.datetime(2021, 1, 1)
+    return spark.createDataFrame([(7, "Alpha", "Beta", t, incident, i, 5, "ENG", "7.csv", at) for i, t in enumerate(times)], MATCH_EVENTS)
+
+
+def test_batches_add_up_to_the_match_table(spark, scratch_dir):
+    # Two seasons, and invented times that name no real date or time of day.
+    first = made_up_match(spark, ["07/31/2020 23:59:59", "08/01/2020 00:00:00", "02/30/2020 10:00:00", "07/31/2020 24:00:00"])
+    second = made_up_match(spark, ["07/31/2020 22:10:05", "07/30/2020 23:00:00", "07/31/2020 22:10:60", "2020-07-31 22:00:00"], "GOAL2")
+    changes = os.path.join(scratch_dir, "changes")
+    update_matches(first, changes, 0)
+    update_matches(second, changes, 1)
+    # A batch runs again after a stop.
+    update_matches(second, changes, 1)
+    assert spark.read.parquet(os.path.join(changes, "batch_id=1")).count() == 1
+    found = latest_per_key(read_changes(spark, changes), MATCH_KEY).toPandas()
+    assert_same_rows(found, match_dataset(first.union(second)).toPandas())
+
+
+def test_streamed_events_are_grouped_before_their_dates_are_parsed(spark, scratch_dir):
+    source, state = os.path.join(scratch_dir, "match_events.parquet"), os.path.join(scratch_dir, "state")
+    events = made_up_match(spark, ["07/31/2020 23:59:59"])
+    events.write.parquet(source)
+    assert stream_rating_updates_job(spark, scratch_dir, state=state).count() == 1
+    # The log of changed matches is the only state: no files for every shuffle partition and batch.
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
+    plan = match_days(events)._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.lower().split("aggregate [")
+    assert "make_timestamp" in after and "make_timestamp" not in before
