@@ -172,6 +172,16 @@ def character_shingles(texts: pa.Array, k: int) -> Iterator[tuple[int, int, np.n
         yield lo, hi, hashes, rows
 
 
+def set_sizes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of different hashes in every row."""
+    rows = len(offsets) - 1
+    low = np.uint64(64 - rows.bit_length())
+    of_row = np.repeat(np.arange(rows, dtype=np.uint64) << low, np.diff(offsets))
+    marked = np.sort((hashes >> (np.uint64(64) - low)) | of_row)
+    first = np.concatenate([[True], marked[1:] != marked[:-1]])[: len(marked)]
+    return np.bincount((marked[first] >> low).astype(np.int64), minlength=rows)
+
+
 def minima(hashes: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """Smallest value of every universal hash in every row; a row per row, all ones for an empty one."""
     out = np.full((len(offsets) - 1, len(multipliers)), 0xFFFFFFFF, dtype=np.uint32)

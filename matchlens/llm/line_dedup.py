@@ -20,7 +20,9 @@ JOB = "repeated_lines"
 #: the threshold shares a bucket with a probability of 0.999.  One changed
 #: character alters up to four shingles, which lines of 39 characters or more
 #: bear; still shorter shingles are so few that long, unrelated lines share most.
-LINES = Similarity(kernels.character_shingles, 4, 80, bands=13, rows=4)
+#: A shared bucket means that four minima of the sketches agree already, so three
+#: deviations lose one pair at the threshold in a thousand.
+LINES = Similarity(kernels.character_shingles, 4, 80, bands=13, rows=4, deviations=3)
 
 
 def text_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -72,9 +74,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in in_pieces(batches):
             _, _, lines, keys = text_lines(batch["text"])
             keys, first = np.unique(keys, return_index=True)
-            signatures = LINES.signatures(lines.take(pa.array(first)))
+            signatures, sizes = LINES.signatures_and_sizes(lines.take(pa.array(first)))
             bands = LINES.band_keys(signatures).view(np.int64)
-            yield pa.record_batch({"id": keys, "sketch": lists(LINES.sketches(signatures)), "bands": lists(bands)})
+            yield pa.record_batch({"id": keys, "size": sizes, "sketch": lists(LINES.sketches(signatures)), "bands": lists(bands)})
 
     def linked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):

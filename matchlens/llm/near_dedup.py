@@ -47,7 +47,7 @@ def near_duplicate_components(
             bands = similarity.band_keys(signatures).view(np.int64)
             yield pa.record_batch({
                 "id": batch["id"], "n_shingles": size, "total": total.view(np.int64), "mixed": mixed.view(np.int64),
-                "sketch": lists(similarity.sketches(signatures).astype(np.int64)), "bands": lists(bands),
+                "sketch": lists(similarity.sketches(signatures).view(np.int64)), "bands": lists(bands),
             })
 
     texts = documents.where(F.col(id_col).isNotNull()).select(
@@ -58,7 +58,8 @@ def near_duplicate_components(
     )
     same_set = ["n_shingles", "total", "mixed"]
     firsts = stored(described.where("n_shingles > 0").groupBy(same_set).agg(F.min("id").alias("first")), JOB)
-    signed = described.join(firsts.select("first"), F.col("id") == F.col("first"), "left_semi").select("id", "sketch", "bands")
+    signed = described.join(firsts.select("first"), F.col("id") == F.col("first"), "left_semi")
+    signed = signed.select("id", F.col("n_shingles").alias("size"), "sketch", "bands")
     links = bucket_links(signed, iter, similarity, firsts.count())
     components = similar_components(links, texts, similarity, JOB)
     return (

@@ -1,10 +1,10 @@
 """Texts with a high Jaccard similarity of their shingle sets, found by MinHash.
 
 The search has three steps.  Banding puts texts with equal groups of hash
-minima into one bucket and links each to the bucket's first text and to the one
-before, so links grow in proportion to a bucket.  A link whose sketches
-disagree too much is dropped.  The linked texts form families, and texts of a
-family that share a bucket are compared exactly, on whole shingle sets.
+minima into one bucket.  All texts of a bucket whose sketches are alike come
+into one family, by a link from each to the family's first text, so a bucket
+has fewer links than texts.  Texts of a family that share a bucket are compared
+exactly, on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ from matchlens.session import ship_package
 BLOCK_SHINGLES = 1_500_000
 #: Bucket members that one group of rows holds, and how they are packed.
 PART_MEMBERS = 2_000_000
-MEMBER = np.dtype([("key", "<u4"), ("id", "<i8"), ("sketch", "<u4", 3)])
-#: Minima of a signature in its sketch, with two bits of each.
+MEMBER = np.dtype([("key", "<u4"), ("id", "<i8"), ("level", "u1"), ("sketch", "u1", (3, 6))])
+#: Minima of a signature in its sketch, with three bits of each.
 SKETCHED = 48
+#: Levels of set size, one for every eighth of a doubling.
+LEVELS = 8
+#: Members of a bucket before it that each one is compared with first.
+NEIGHBOURS = 8
+#: Members that are compared at a time, and with how many others; the result fits a core's cache.
+ROWS, COLUMNS = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,8 @@ class Similarity:
     percent: int
     bands: int
     rows: int
+    #: Standard deviations that the sketches of a pair at the threshold may differ by beyond the mean.
+    deviations: int = 4
 
     @property
     def multipliers(self) -> np.ndarray:
@@ -55,6 +63,14 @@ class Similarity:
         parts = [kernels.minima(h, rows, self.multipliers) for _, _, h, rows in self.shingles(texts, self.size)]
         return np.concatenate(parts) if parts else np.zeros((0, self.bands * self.rows), np.uint32)
 
+    def signatures_and_sizes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row of hash minima and the size of the shingle set for every text."""
+        parts, sizes = [np.zeros((0, self.bands * self.rows), np.uint32)], [np.zeros(0, np.int64)]
+        for _, _, hashes, rows in self.shingles(texts, self.size):
+            parts.append(kernels.minima(hashes, rows, self.multipliers))
+            sizes.append(kernels.set_sizes(hashes, rows))
+        return np.concatenate(parts), np.concatenate(sizes)
+
     def shingles_and_signatures(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         """Both for texts that are held together, hashed once; shingles come as they stand in the text."""
         shingles, parts = [], [np.zeros((0, self.bands * self.rows), np.uint32)]
@@ -77,18 +93,29 @@ class Similarity:
         return kernels.mix(keys + np.arange(self.bands, dtype=np.uint64) * kernels.STEP)
 
     def sketches(self, signatures: np.ndarray) -> np.ndarray:
-        """The two lowest bits of ``SKETCHED`` minima of each text, packed into three numbers."""
-        bits = np.zeros((len(signatures), SKETCHED), np.uint32)
-        bits[:, : signatures.shape[1]] = signatures[:, :SKETCHED] & 3
-        return (bits.reshape(-1, 3, 16) << (2 * np.arange(16, dtype=np.uint32))).sum(axis=2, dtype=np.uint32)
+        """The three lowest bits of ``SKETCHED`` minima of each text; a number holds the same bit of all."""
+        bits = (signatures[:, None, :SKETCHED] >> np.arange(3, dtype=np.uint32)[:, None]) & 1
+        packed = np.packbits(bits.astype(bool), axis=2, bitorder="little")
+        return widened(packed)
 
     def alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether sketches, a column each, differ in few enough minima for the similarity that is asked for."""
-        differing = a ^ b
-        differing = (differing | (differing >> np.uint32(1))) & np.uint32(0x55555555)
-        # Minima that differ still agree in both bits once in four times.  The limit is three standard deviations above the mean.
-        n, share = min(SKETCHED, self.bands * self.rows), (1 - self.percent / 100) * 0.75
-        return np.bitwise_count(differing).sum(axis=0) <= n * share + 3 * np.sqrt(n * share * (1 - share))
+        differing = (a[0] ^ b[0]) | (a[1] ^ b[1]) | (a[2] ^ b[2])
+        # Minima that differ still agree in all bits once in eight times.
+        n, share = min(SKETCHED, self.bands * self.rows), (1 - self.percent / 100) * 7 / 8
+        return np.bitwise_count(differing) <= int(n * share + self.deviations * np.sqrt(n * share * (1 - share)))
+
+    @property
+    def reach(self) -> int:
+        """Levels that the sizes of two similar sets are apart at most."""
+        return int(np.ceil(LEVELS * np.log2(100 / self.percent)))
+
+
+def widened(packed: np.ndarray) -> np.ndarray:
+    """Rows of three numbers from rows of three times up to eight bytes."""
+    out = np.zeros((len(packed), 3, 8), np.uint8)
+    out[:, :, : packed.shape[2]] = packed
+    return out.view("<u8")[:, :, 0]
 
 
 def lists(rows: np.ndarray) -> pa.ListArray:
@@ -97,11 +124,11 @@ def lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def bucket_links(rows: DataFrame, sign: Callable, similarity: Similarity, texts: int) -> DataFrame:
-    """Links (a, b) from every text to the first one of its bucket and the one before, if their sketches are alike.
+    """Links (a, b) that connect all texts which share a bucket and have sketches that are alike.
 
-    ``sign`` turns Arrow batches of ``rows`` into batches with the ``id``, ``sketch`` and ``bands`` (a bucket key
-    per band) of about ``texts`` texts.  Members of many buckets travel in one packed row, which takes far less room
-    than a row each.
+    ``sign`` turns Arrow batches of ``rows`` into batches with the ``id``, ``size`` (of the shingle set), ``sketch`` and
+    ``bands`` (a bucket key per band) of about ``texts`` texts.  Members of many buckets travel in one packed row, which
+    takes far less room than a row each.
     """
     parts = texts * similarity.bands // PART_MEMBERS + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -109,10 +136,12 @@ def bucket_links(rows: DataFrame, sign: Callable, similarity: Similarity, texts:
         for batch in sign(batches):
             keys = np.asarray(batch["bands"].flatten()).view(np.uint64)
             part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            members = np.empty(len(keys), MEMBER)
+            texts = np.empty(len(batch), MEMBER)
+            texts["id"] = np.asarray(batch["id"])
+            texts["level"] = LEVELS * np.log2(np.maximum(np.asarray(batch["size"]), 1))
+            texts["sketch"] = np.asarray(batch["sketch"].flatten()).astype("<i8").view(np.uint8).reshape(-1, 3, 8)[:, :, :6]
+            members = np.repeat(texts, similarity.bands)
             members["key"] = keys & np.uint64(0xFFFFFFFF)
-            members["id"] = np.repeat(np.asarray(batch["id"]), similarity.bands)
-            members["sketch"] = np.repeat(np.asarray(batch["sketch"].flatten()).reshape(-1, 3), similarity.bands, axis=0)
             found, counts = np.unique(part, return_counts=True)
             ends = (np.cumsum([0, *counts]) * MEMBER.itemsize).astype(np.int32)
             data = pa.py_buffer(members[np.argsort(part, kind="stable")].tobytes())
@@ -127,24 +156,87 @@ def bucket_links(rows: DataFrame, sign: Callable, similarity: Similarity, texts:
             part = np.repeat(np.asarray(table["part"]), [len(m) // MEMBER.itemsize for m in packed])
             keys = (part.astype(np.uint64) << np.uint64(32)) | members["key"]
             shared = in_company(keys, np.argsort(keys))
+            keys, members = keys[shared], members[shared]
+            order = np.lexsort((members["id"], members["level"], keys))
+            keys, members = keys[order], members[order]
             # A text that stands in many places comes more than once.
-            shared = shared[np.lexsort((members["id"][shared], keys[shared]))]
-            k, i = keys[shared], members["id"][shared]
-            shared = shared[np.concatenate([[True], (k[1:] != k[:-1]) | (i[1:] != i[:-1])])[: len(shared)]]
-            shared = in_company(keys, shared)
-            if len(shared):
-                k, ids, sketches = keys[shared], members["id"][shared], members["sketch"][shared].T
-                starts = np.concatenate([[True], k[1:] != k[:-1]])
-                first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
-                later = np.flatnonzero(~starts)
-                for other in (first[later], later - 1):
-                    near = similarity.alike(sketches[:, later], sketches[:, other])
-                    yield pa.record_batch({"a": ids[later[near]], "b": ids[other[near]]})
+            again = (keys[1:] == keys[:-1]) & (members[1:] == members[:-1])
+            once = np.flatnonzero(np.concatenate([[True], ~again])[: len(keys)])
+            once = in_company(keys, once)
+            if len(once):
+                keys, members = keys[once], members[once]
+                roots = connect_alike(keys, members["level"], widened(members["sketch"]).T.copy(), similarity)
+                linked = roots != np.arange(len(roots))
+                yield pa.record_batch({"a": members["id"][linked], "b": members["id"][roots[linked]]})
 
     dealt = rows.mapInArrow(deal, "part long, members binary")
     return dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(link, "a long, b long")
 
 
+class Forest:
+    """Families of numbered members; the root of each is its smallest member."""
+
+    def __init__(self, members: int):
+        self.roots = np.arange(members)
+
+    def add(self, links: np.ndarray) -> None:
+        """Join the members of each column of ``links``."""
+        while True:
+            ends = self.roots[links]
+            apart = ends[0] != ends[1]
+            if not apart.any():
+                return
+            links, ends = links[:, apart], ends[:, apart]
+            # Every root goes to one smaller root at a time, so no circle comes up.
+            larger, first = np.unique(ends.max(axis=0), return_index=True)
+            self.roots[larger] = ends.min(axis=0)[first]
+            while (up := self.roots[self.roots]).tobytes() != self.roots.tobytes():
+                self.roots = up
+
+
+def connect_alike(keys: np.ndarray, levels: np.ndarray, sketches: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """For every member, the first one of its family: those that pairs of one key with alike sketches connect.
+
+    Members come sorted by key and level.  Each is compared with its neighbours first, which brings a group of near
+    copies together in a few turns.  Then every member outside the largest family of its bucket is compared with all
+    members of the bucket whose sets are not too large or small to be similar.
+    """
+    forest = Forest(len(keys))
+    for lag in range(1, NEIGHBOURS + 1):
+        later = np.flatnonzero(keys[lag:] == keys[:-lag]) + lag
+        later = later[forest.roots[later] != forest.roots[later - lag]]
+        later = later[similarity.alike(sketches[:, later], sketches[:, later - lag])]
+        forest.add(np.stack([later, later - lag]))
+
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts = np.diff(np.append(starts, len(keys)))
+    family = np.bincount(forest.roots, minlength=len(keys))[forest.roots] * len(keys) + forest.roots
+    largest = family == np.repeat(np.maximum.reduceat(family, starts), counts)
+    unsettled = np.repeat(counts > NEIGHBOURS + 1, counts)
+    places = np.repeat(np.arange(len(starts)), counts) * 512 + levels
+    rest = np.flatnonzero(unsettled & ~largest)
+    for others in (rest, np.flatnonzero(unsettled & largest)):
+        los = np.arange(len(rest)) if others is rest else np.searchsorted(places[others], places[rest] - similarity.reach)
+        his = np.searchsorted(places[others], places[rest] + similarity.reach, side="right")
+        found, held = [], 0
+        for i in range(0, len(rest), ROWS):
+            rows = rest[i : i + ROWS]
+            hi = his[i + len(rows) - 1]
+            for j in range(los[i], hi, COLUMNS):
+                columns = others[j : min(j + COLUMNS, hi)]
+                a, b = np.nonzero(similarity.alike(sketches[:, rows, None], sketches[:, None, columns]))
+                a, b = rows[a], columns[b]
+                new = (keys[a] == keys[b]) & (forest.roots[a] != forest.roots[b])
+                found.append(np.stack([a[new], b[new]]))
+                held += len(found[-1][0])
+                if held > len(keys):
+                    forest.add(np.concatenate(found, axis=1))
+                    found, held = [], 0
+        if held:
+            forest.add(np.concatenate(found, axis=1))
+    return forest.roots
+
+
 def in_company(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The places in ``order``, which sorts ``keys``, whose key occurs more than once."""
     same = keys[order[1:]] == keys[order[:-1]]

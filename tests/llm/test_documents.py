@@ -11,12 +11,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 from matchlens.llm.decontamination import benchmark_overlap, drop_contaminated
+from matchlens.llm.kernels import character_shingles
 from matchlens.llm.licenses import scan_licenses
 from matchlens.llm.line_dedup import drop_repeated_lines
 from matchlens.llm.near_dedup import near_duplicate_components
 from matchlens.llm.packing import pack_documents, tokenizer_files
 from matchlens.llm.private_data import find_private_data, personal_spans, sanitized
 from matchlens.llm.quality import score_quality
+from matchlens.llm.similar import Forest, Similarity, connect_alike
 from matchlens.llm.tokens import PieceEncoder
 from tokenizers import Tokenizer
 
@@ -80,6 +82,36 @@ def test_line_with_one_changed_character_goes(spark):
     assert [r.text for r in found.collect()] == [line, "", "", texts[3]]
 
 
+def test_near_copies_are_found_in_buckets_of_many_lines(spark):
+    """Made-up lines of shared phrases and a near copy of each; a line between them must not hide a copy."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    phrases = ["".join(rng.choices(letters, k=16)) for _ in range(40)]
+    lines = ["".join(rng.sample(phrases, 10)) for _ in range(3000)]
+    lines += [line[:-12] + "".join(rng.choices(letters, k=12)) for line in lines]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = drop_repeated_lines(documents).where("text != ''").collect()
+    assert sorted(r.doc_id for r in found) == list(range(3000))
+
+
+def test_links_of_a_bucket_connect_what_all_pairs_connect():
+    """Made-up sketches of some groups of near copies, in buckets of up to 250 members."""
+    rng = np.random.default_rng(1)
+    alike = Similarity(character_shingles, 4, 80, bands=13, rows=4)
+    for flipped in range(22):
+        keys = np.sort(rng.integers(0, 1 + flipped % 5, 250)).astype(np.uint64)
+        levels = rng.integers(0, 1 + alike.reach, 250).astype(np.uint8)
+        levels = levels[np.lexsort((levels, keys))]
+        sketches = rng.integers(0, 2**48, (6, 3)).astype(np.uint64)[rng.integers(0, 6, 250)].T.copy()
+        for _ in range(flipped):
+            sketches ^= np.uint64(1) << rng.integers(0, 48, 250).astype(np.uint64)
+        a, b = np.triu_indices(250, 1)
+        near = (keys[a] == keys[b]) & alike.alike(sketches[:, a], sketches[:, b])
+        every = Forest(250)
+        every.add(np.stack([a[near], b[near]]))
+        assert (every.roots == connect_alike(keys, levels, sketches, alike)).all()
+
+
 def test_packed_pieces_rebuild_every_document(documents, rows):
     tokenizer, ranks = tokenizer_files(os.environ["TOKENIZER_DIR"])
     encode = Tokenizer.from_file(tokenizer).encode
